@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import join_null_safe
+
 
 def _cols(xs: Sequence[str | Column]) -> list[Column]:
     return [F.col(x) if isinstance(x, str) else x for x in xs]
@@ -45,7 +47,7 @@ def row_number_by(
     base_w = Window.partitionBy(*keys).orderBy("_slice") if keys else Window.orderBy("_slice")
     offs_w = base_w.rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(offs_w), F.lit(0))).drop("_n")
-    joined = local.join(offsets, ["_slice", *keys], "inner")
+    joined = join_null_safe(local, offsets, ["_slice", *keys], "inner")
     return joined.withColumn(name, (F.col("_local") + F.col("_off")).cast("long")).drop("_slice", "_local", "_off")
 
 

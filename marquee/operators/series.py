@@ -22,9 +22,10 @@ def fill_series_gaps(
     group is completed separately (the spine is per group).
     """
     by = by or []
-    spine = df.sparkSession.range(lo, hi + 1).select(F.col("id").cast("int").alias(t))
     if by:
-        spine = df.select(*by).distinct().crossJoin(F.broadcast(spine))
+        spine = df.select(*by).distinct().select(*by, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias(t))
+    else:
+        spine = df.sparkSession.range(lo, hi + 1).select(F.col("id").cast("int").alias(t))
     recorded = df.filter(F.col(t).between(lo, hi)).select(*by, t, F.col(value).alias("_v"))
     full = spine.join(recorded, [*by, t], "left")
     w = Window.partitionBy(*by).orderBy(t) if by else Window.orderBy(t)
