@@ -52,9 +52,16 @@ def ensure_work_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables; fails when the session names none."""
+    """The shared folder for written tables and checkpoints.
+
+    It is the session's ``spark.checkpoint.dir``. Only a session running in
+    local mode without one gets a fresh local folder; on a cluster a missing
+    setting is an error, since a machine-local folder would not be shared.
+    """
     d = configured_work_dir(spark)
     if d is None:
+        if spark.sparkContext.master.startswith("local"):
+            return ensure_work_dir(spark)
         raise RuntimeError(
             "No checkpoint folder is configured: set spark.checkpoint.dir to a shared folder"
         )
