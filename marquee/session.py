@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_SUBDIR = "marquee-out"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "marquee") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "marquee", driver_memory: str = "8g"
+) -> SparkSession:
     """A session configured for these jobs: adaptive execution on, UI off, UTC."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
