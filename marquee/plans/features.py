@@ -186,8 +186,12 @@ def impute_means(ffm: DataFrame) -> DataFrame:
 
 
 def imputed_features(spark: SparkSession, root: str) -> DataFrame:
-    """Imputed feature rows (with n_genres, usa and drama kept for the regression design)."""
-    return impute_means(film_feature_matrix(spark, root))
+    """Imputed feature rows (with n_genres, usa and drama kept for the regression design).
+
+    The feature matrix (one row per film) is cached: fitting the means and
+    every later statistic reads it instead of re-parsing the raw records.
+    """
+    return impute_means(film_feature_matrix(spark, root).cache()).cache()
 
 
 def impute_mean_features(spark: SparkSession, root: str) -> DataFrame:

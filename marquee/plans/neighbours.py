@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import broadcast_if_small
-from marquee.operators.neighbours import knn_exact, knn_lsh, merge_top_k, top_k_pairs, with_buckets, hyperplanes
+from marquee.operators.neighbours import hyperplanes, knn_exact, knn_lsh, merge_top_k, top_k_pairs, with_setting_buckets
 from marquee.operators.ranking import row_number_by
 from marquee.plans.features import SCALED_FEATURES, scaled_features
 
@@ -75,18 +75,10 @@ def lsh_agreement(spark: SparkSession, root: str) -> DataFrame:
     """
     _, index, queries = _sides(spark, root)
     exact = knn_exact(index, queries, ["band"], K, "cosine").select("query_id", "rank", F.col("neighbour_id").alias("exact_id")).cache()
-    idx_parts, qry_parts = None, None
-    for t in LSH_TABLES:
-        for b in LSH_BITS:
-            planes = hyperplanes(len(SCALED_FEATURES), t, b, 1991 + 100 * t + b)
-            tag = {"setting": f"{t}x{b}"}
-            i = with_buckets(index, planes, tag)
-            q = with_buckets(queries, planes, tag)
-            idx_parts = i if idx_parts is None else idx_parts.unionByName(i)
-            qry_parts = q if qry_parts is None else qry_parts.unionByName(q)
+    settings = {f"{t}x{b}": hyperplanes(len(SCALED_FEATURES), t, b, 1991 + 100 * t + b) for t in LSH_TABLES for b in LSH_BITS}
     pairs = top_k_pairs(
-        idx_parts.withColumn("id", F.concat_ws("|", "setting", "id")),
-        qry_parts.withColumn("id", F.concat_ws("|", "setting", "id")),
+        with_setting_buckets(index, settings).withColumn("id", F.concat_ws("|", "setting", "id")),
+        with_setting_buckets(queries, settings).withColumn("id", F.concat_ws("|", "setting", "id")),
         ["setting", "band"], K, "cosine", match=["table", "bucket"],
     )
     approx = merge_top_k(pairs, K).select(
@@ -95,14 +87,14 @@ def lsh_agreement(spark: SparkSession, root: str) -> DataFrame:
         "rank",
         F.split("neighbour_id", r"\|")[1].alias("approx_id"),
     ).cache()
-    settings = spark.createDataFrame([(f"{t}x{b}", t, b) for t in LSH_TABLES for b in LSH_BITS], "setting string, tables int, bits int")
+    setting_rows = spark.createDataFrame([(f"{t}x{b}", t, b) for t in LSH_TABLES for b in LSH_BITS], "setting string, tables int, bits int")
     n_exact = exact.count()
     per_rank = exact.join(approx, ["query_id", "rank"], "inner").groupBy("setting").agg(
         F.count_if(F.col("exact_id") == F.col("approx_id")).alias("same_rank")
     )
     found = exact.join(approx.select("setting", "query_id", F.col("approx_id").alias("exact_id")), ["query_id", "exact_id"], "inner")
     rec = found.groupBy("setting").agg(F.count(F.lit(1)).alias("found"))
-    out = settings.join(per_rank, ["setting"], "left").join(rec, ["setting"], "left").select(
+    out = setting_rows.join(per_rank, ["setting"], "left").join(rec, ["setting"], "left").select(
         "tables", "bits",
         (F.coalesce("same_rank", F.lit(0)) / F.lit(max(n_exact, 1))).alias("agreement"),
         (F.coalesce("found", F.lit(0)) / F.lit(max(n_exact, 1))).alias("recall"),
