@@ -20,7 +20,7 @@ OUTPUT_SUBDIR = "marquee-out"
 def build_session(
     master: str = "local[*]", shuffle_partitions: int = 8, app: str = "marquee", driver_memory: str = "8g"
 ) -> SparkSession:
-    """A session configured for these jobs: adaptive execution on, UI off, UTC."""
+    """A session configured for these jobs: adaptive execution on, UI off, UTC, RocksDB streaming state."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -31,6 +31,10 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
