@@ -256,7 +256,8 @@ def boosted_regressor(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.ml.regression import GBTRegressor
 
     d = assembled(design(spark, root))
-    gbt = GBTRegressor(maxIter=85, maxDepth=5, stepSize=0.15, minInstancesPerNode=4, lossType="squared", labelCol="gross", seed=1991)
+    gbt = GBTRegressor(maxIter=85, maxDepth=5, stepSize=0.15, minInstancesPerNode=4, lossType="squared", labelCol="gross", seed=1991,
+                       maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
     return _scored(gbt.fit(d.filter(F.col("split") == "train")), d, floor=True)
 
 
@@ -265,5 +266,6 @@ def forest_regressor(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.ml.regression import RandomForestRegressor
 
     d = assembled(design(spark, root))
-    rf = RandomForestRegressor(numTrees=100, maxDepth=30, minInstancesPerNode=30, labelCol="gross", seed=1991)
+    rf = RandomForestRegressor(numTrees=100, maxDepth=30, minInstancesPerNode=30, labelCol="gross", seed=1991,
+                               maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
     return _scored(rf.fit(d.filter(F.col("split") == "train")), d)
