@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import join_null_safe
+from marquee.session import cut_lineage
 
 
 def _cols(xs: Sequence[str | Column]) -> list[Column]:
@@ -41,7 +42,9 @@ def row_number_by(
     sort_cols = [F.col(k) for k in keys] + order_cols
     ranged = df.repartitionByRange(n, *sort_cols).withColumn("_slice", F.spark_partition_id())
     local_w = Window.partitionBy("_slice", *keys).orderBy(*order_cols)
-    local = ranged.withColumn("_local", F.row_number().over(local_w))
+    # The slice of a row depends on sampled range bounds and the local number on the order of ties, so the
+    # numbered rows are materialised once: the per-slice counts and the join below must see the same rows.
+    local = cut_lineage(ranged.withColumn("_local", F.row_number().over(local_w)))
     counts = local.groupBy("_slice", *keys).agg(F.count(F.lit(1)).alias("_n"))
     # Rows of the same key in earlier slices come first in the order.
     base_w = Window.partitionBy(*keys).orderBy("_slice") if keys else Window.orderBy("_slice")
