@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.profiling import box_summary, density_curve, histogram, moments, percentile_flags
+from marquee.operators.profiling import box_summary, density_curve, histogram, percentile_flags
 from marquee.plans.common import clean_ledger_rows, table
 
 # Gross band edges for the ledger histogram (the last band includes 320M).
@@ -23,9 +23,18 @@ def ledger_gross(spark: SparkSession, root: str) -> DataFrame:
 def gross_moments(spark: SparkSession, root: str) -> DataFrame:
     """n, mean, population skewness and excess kurtosis of clean ledger gross, raw and logged."""
     g = ledger_gross(spark, root).select(F.col("gross").cast("double").alias("raw"), F.ln("gross").alias("log"))
-    raw = moments(g, "raw").select(F.lit("raw").alias("scale"), "*")
-    log = moments(g, "log").select(F.lit("log").alias("scale"), "*")
-    return raw.unionByName(log).select("scale", F.col("n").cast("long"), "mean", "skewness", "kurtosis")
+    scales = ("raw", "log")
+    aggs = []
+    for c in scales:
+        aggs += [F.count(c).alias(f"{c}_n"), F.avg(c).alias(f"{c}_mean"), F.skewness(c).alias(f"{c}_skewness"),
+                 F.kurtosis(c).alias(f"{c}_kurtosis")]
+    # One pass over the ledger for both scales, then one output row per scale.
+    per_scale = F.array(*[
+        F.struct(F.lit(c).alias("scale"), F.col(f"{c}_n").cast("long").alias("n"), F.col(f"{c}_mean").alias("mean"),
+                 F.col(f"{c}_skewness").alias("skewness"), F.col(f"{c}_kurtosis").alias("kurtosis"))
+        for c in scales
+    ])
+    return g.agg(*aggs).select(F.explode(per_scale).alias("m")).select("m.*")
 
 
 _CLEAN_LEDGER = None
