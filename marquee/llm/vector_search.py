@@ -82,7 +82,7 @@ def _rank(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, points: np.
 
 
 def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 16, probes: int = 8, id_col: str = "vec_id", vector_col: str = "embedding"
+    vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 16, probes: int = 12, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
     """The ``k`` vectors of largest inner product found for every query.
 
