@@ -215,36 +215,45 @@ def _verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFra
     return map_columns(wide, make, "a bigint, b bigint, kept boolean").where("kept").select("a", "b")
 
 
-def _pairs_across(members: DataFrame, similar: Similarity) -> DataFrame:
-    """Pairs (a, b) of one star that the R-tree leaves over and that no link connects yet.
+def _links_across(members: DataFrame, similar: Similarity) -> DataFrame:
+    """Links (a, b) within the stars between sets that no link connects yet.
 
-    ``members`` has hub, set_id, component, the hub's component and the point.
-    Only sets outside the hub's component ask; the others are only found.
+    ``members`` has hub, set_id, component, the hub's component and the hashes.
+    Only sets outside the hub's component ask; the others are only found. Of the
+    pairs that the R-tree leaves over, those are compared whose sets are still
+    apart, so a star gives fewer links than it has sets, however many are similar.
     """
     size = members.groupBy("hub").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     cuts = F.ceil(F.col("n") / TREE_ROWS)
     rows = members.join(size.select("hub", cuts.alias("cuts")), "hub")
-    names = ["hub", "cut", "set_id", "component", "point", "asks"]
+    names = ["hub", "cut", "set_id", "component", "grams", "asks"]
     held = rows.withColumn("cut", F.pmod(F.xxhash64("set_id"), "cuts")).withColumn("asks", F.lit(False))
-    asking = rows.where("component <> hub_component").withColumn("cut", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("cuts") - 1))).withColumn("asks", F.lit(True))
+    asking = rows.where("component <> hub_component and cuts > 1").withColumn("cut", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("cuts") - 1)))
+    # In a star of one block, those who ask are held as well; they are marked instead of copied.
+    held = held.withColumn("asks", F.expr("component <> hub_component and cuts = 1")).select(*names, F.lit(True).alias("held"))
+    asking = asking.withColumn("asks", F.lit(True)).select(*names, F.lit(False).alias("held"))
 
     def search(group: pa.Table) -> pa.Table:
-        sets, component, asks = (np.asarray(group.column(c)) for c in ("set_id", "component", "asks"))
-        points = [np.frombuffer(p, "<u4") for p in group.column("point").to_pylist()]
+        sets, label, asks, held = (np.asarray(group.column(c)) for c in ("set_id", "component", "asks", "held"))
+        grams = [np.frombuffer(g, np.uint64) for g in group.column("grams").to_pylist()]
+        points = [group_counts(g) for g in grams]
         width = min(map(len, points))
         points = np.stack([_coarser(p, width) for p in points]).astype(np.int64)
-        held, asking = np.flatnonzero(~asks), np.flatnonzero(asks)
-        pairs = [np.zeros((2, 0), dtype=np.int64)]
-        if len(held):
-            tree = CountTree(points[held], similar)
-            for i in asking:
-                near = held[tree.search(points[i])]
-                near = near[component[near] != component[i]]
-                pairs.append(np.stack([np.minimum(sets[near], sets[i]), np.maximum(sets[near], sets[i])]))
-        found = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        return pa.table({"a": found[0], "b": found[1]})
-
-    return held.select(names).unionByName(asking.select(names)).groupBy("hub", "cut").applyInArrow(search, "a bigint, b bigint").distinct()
+        vocabulary, codes = np.unique(np.concatenate(grams), return_inverse=True)
+        codes = np.split(codes, np.cumsum([len(g) for g in grams])[:-1])
+        held, links, label = np.flatnonzero(held), [], label.copy()
+        tree = CountTree(points[held], similar) if len(held) else None
+        present = np.zeros(len(vocabulary), dtype=bool)
+        for i in np.flatnonzero(asks) if tree else ():
+            present[codes[i]] = True
+            for j in held[tree.search(points[i])]:
+                if label[i] != label[j] and similar.holds(int(np.count_nonzero(present[codes[j]])), len(codes[i]), len(codes[j])):
+                    links.append((int(sets[i]), int(sets[j])))
+                    label[label == label[j]] = label[i]
+            present[codes[i]] = False
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return held.unionByName(asking).groupBy("hub", "cut").applyInArrow(search, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -277,14 +286,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         def apply(batch):
             grams = [shingles(t.as_py()) for t in batch.column("text")]
             right = [len(g) > 0 and _set_id(g) == s for g, s in zip(grams, batch.column("set_id").to_pylist())]
-            return {
-                "set_id": batch.column("set_id"), "right": right,
-                "grams": [g.tobytes() for g in grams], "point": [group_counts(g).tobytes() for g in grams],
-            }
+            return {"set_id": batch.column("set_id"), "right": right, "grams": [g.tobytes() for g in grams]}
 
         return apply
 
-    sets = map_columns(texts.join(first, "id"), make, "set_id bigint, right boolean, grams binary, point binary")
+    sets = map_columns(texts.join(first, "id"), make, "set_id bigint, right boolean, grams binary")
     sets = saved(sets.where("right").dropDuplicates(["set_id"]), "sets")
 
     links = saved(_verified(stars.select(F.col("hub").alias("a"), F.col("set_id").alias("b")), sets, similar), "links")
@@ -296,9 +302,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return found.withColumn(name, F.coalesce("_component", node)).drop("_component")
 
     everyone = stars.unionByName(stars.select("hub", F.col("hub").alias("set_id")).distinct())
-    members = component(component(everyone, "set_id", "component"), "hub", "hub_component").join(sets.select("set_id", "point"), "set_id")
-    more = _verified(_pairs_across(members, similar), sets, similar)
-    joined = connected_components(links.unionByName(more))
+    members = component(component(everyone, "set_id", "component"), "hub", "hub_component").join(sets.select("set_id", "grams"), "set_id")
+    joined = connected_components(links.unionByName(_links_across(members, similar)))
 
     ids = component(profiles.where("id is not null and set_id is not null").groupBy("set_id").agg(F.min("id").alias("least")), "set_id", "component")
     least = ids.join(joined.select(F.col("component")).distinct(), "component").groupBy("component").agg(F.min("least").alias("over_all"))
