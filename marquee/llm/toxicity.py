@@ -11,8 +11,10 @@ is not. A text scores as its worst word, so length does not dilute an insult.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -117,28 +119,36 @@ class ToxicityModel:
 
     def margin_table(self, words: list[str]) -> dict[str, float]:
         """The margin of each word, computed in blocks."""
-        blocks = (words[i : i + 20_000] for i in range(0, len(words), 20_000))
+        blocks = (words[i : i + 10_000] for i in range(0, len(words), 10_000))
         return {w: m for block in blocks for w, m in zip(block, self.margins(block).tolist())}
 
     def probability(self, margin: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * (margin - self.shift), -30, 30)))
 
 
-def _parts(words: set[str], length: int = 4) -> set[str]:
-    """All runs of ``length`` characters of the words, the sign of a word's start included."""
-    return {m[i : i + length] for w in words for m in [f"^{w}"] for i in range(max(1, len(m) - length + 1))}
+@lru_cache(maxsize=1_000_000)
+def _word_parts(word: str, length: int = 4) -> tuple[str, ...]:
+    """All runs of ``length`` characters of a word, the sign of its start included."""
+    marked = f"^{word}"
+    return tuple(sys.intern(marked[i : i + length]) for i in range(max(1, len(marked) - length + 1)))
 
 
-def _cover(found: list[set[str]], harmless: Counter, clean_share: float, evidence: float) -> set[str]:
-    """Parts that explain sets of parts, each chosen as the best for the sets that none explains yet.
+def _parts(words: set[str]) -> set[str]:
+    """The parts of all words."""
+    return {p for w in words for p in _word_parts(w)}
+
+
+def _cover(suspect: list[set[str]], harmless: Counter, clean_share: float, evidence: float) -> set[str]:
+    """Word parts that explain sets of words, each chosen as the best for the sets that none explains yet.
 
     The evidence for a part is the log-likelihood of how much more often it
     occurs than in clean sentences, of which there are 1 / ``clean_share`` for
     each set.
     """
     chosen: set[str] = set()
-    counts = Counter(p for parts in found for p in parts if harmless[p] <= 2)
+    counts = Counter(p for words in suspect for p in _parts(words) if harmless[p] <= 2)
     counts = Counter({p: n for p, n in counts.items() if n > 2})
+    found = [_parts(words) & counts.keys() for words in suspect]
     while counts:
         gain = {p: n * float(np.log(n / (clean_share * (harmless[p] + 0.5)))) for p, n in counts.items() if n > 0}
         best = max(gain, key=lambda p: (gain[p], p), default="")
@@ -147,7 +157,7 @@ def _cover(found: list[set[str]], harmless: Counter, clean_share: float, evidenc
         chosen.add(best)
         for parts in found:
             if best in parts:
-                counts.subtract(parts & counts.keys())
+                counts.subtract(parts)
         found = [parts for parts in found if best not in parts]
     return chosen
 
@@ -159,10 +169,11 @@ def _telling_parts(toxic: list[list[set[str]]], clean: list[list[set[str]]], evi
     suspect. Toxic texts that this leaves unexplained are then explained as
     wholes, which takes less evidence since few are left.
     """
-    suspect, safe = ([_parts(s) for s in {frozenset(s) for text in group for s in text}] for group in (toxic, clean))
-    harmless = Counter(p for parts in safe for p in parts)
+    suspect = [set(s) for s in {frozenset(s) for text in toxic for s in text}]
+    safe = {frozenset(s) for text in clean for s in text}
+    harmless = Counter(p for s in safe for p in _parts(s))
     chosen = _cover(suspect, harmless, len(suspect) / (len(safe) + 1), evidence)
-    rest = [found for text in toxic if not chosen & (found := set().union(*map(_parts, text)))]
+    rest = [words for text in toxic if chosen.isdisjoint(_parts(words := set().union(*text)))]
     size = len(suspect) / len(toxic)
     return chosen | _cover(rest, harmless, len(rest) * size / (len(safe) + 1), rest_evidence)
 
@@ -189,16 +200,17 @@ def train_toxicity_model(labelled: list[tuple[str, bool]], landmarks: int = 300,
     if not toxic or not clean:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS), 10.0 if toxic else -10.0)
     telling = _telling_parts(toxic, clean)
+    _word_parts.cache_clear()
     known = Counter(w for text in clean for w in set().union(*text))
     harmless = sorted(known)
     counted = Counter(w for text in toxic for w in set().union(*text) if w not in known and not telling.isdisjoint(_parts({w})))
-    insults = [w for w, _ in counted.most_common(3000)]
+    insults = [w for w, _ in counted.most_common(1500)]
     if not insults:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS), -10.0)
     rng = np.random.default_rng(seed)
     spaced = _misspelled([w for w in insults if len(w) > 3], rng)
     often = np.array([float(counted[w]) for w in insults] + [counted[w] / 2 for w in insults if len(w) > 3])
-    sample = sorted({*(w for w, _ in known.most_common(3000)), *(harmless[i] for i in rng.permutation(len(harmless))[:12_000])})
+    sample = sorted({*(w for w, _ in known.most_common(2000)), *(harmless[i] for i in rng.permutation(len(harmless))[:6000])})
     marks = insults[: landmarks // 3] + spaced[: landmarks // 3] + [w for w, _ in known.most_common(landmarks // 3)]
     values, vectors = np.linalg.eigh(landmark_similarity(marks, marks))
     whiten = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
@@ -209,7 +221,7 @@ def train_toxicity_model(labelled: list[tuple[str, bool]], landmarks: int = 300,
         per_mark = whiten @ w[:-1]
         model = ToxicityModel(np.bincount(bucket, weight * per_mark[owner], minlength=1 << BUCKET_BITS), float(w[-1]))
         margin = model.margin_table(harmless)
-        sample = sorted({*sample, *sorted(harmless, key=margin.__getitem__)[-3000:]})
+        sample = sorted({*sample, *sorted(harmless, key=margin.__getitem__)[-2000:]})
     # The threshold goes where it parts whole texts best, in the middle of the gap between them.
     margin |= model.margin_table(sorted(set().union(*(s for text in toxic for s in text)) - known.keys()))
     bad, good = (np.sort([max(margin[w] for s in text for w in s) for text in group]) for group in (toxic, clean))
@@ -220,7 +232,7 @@ def train_toxicity_model(labelled: list[tuple[str, bool]], landmarks: int = 300,
     return model
 
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int = 2500, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> list[tuple[str, bool]]:
+def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int = 1000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> list[tuple[str, bool]]:
     """Texts and labels of at most ``per_class`` rows of each label, chosen by a hash of the id."""
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("boolean").alias("label"))
     known = known.dropna().distinct().withColumn("order", F.xxhash64("id"))
