@@ -32,7 +32,7 @@ from marquee.llm.pretokens import PartEncoder
 from marquee.sources.tables import write_table
 
 #: How strongly a length's price follows the share of its pieces that is not yet placed.
-PRICE_RATE = 0.02
+PRICE_RATE = 1.0
 
 #: A filling is used if its price is within this share of the best one.
 TOLERANCE = 0.002
