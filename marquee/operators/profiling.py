@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import broadcast_if_small, join_null_safe
+from marquee.operators.joins import join_null_safe
 from marquee.operators.ranking import row_number_by
 
 
@@ -44,7 +44,7 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, probs: dict
         )
         req = part if req is None else req.unionByName(part)
     ranks = req.select(*group, F.col("_lo").alias("_r")).unionByName(req.select(*group, F.col("_hi").alias("_r"))).distinct()
-    picked = join_null_safe(numbered, broadcast_if_small(ranks), [*group, "_r"]).select(*group, "_r", "_v")
+    picked = join_null_safe(numbered, ranks, [*group, "_r"]).select(*group, "_r", "_v")
     lo = picked.select(*group, F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
     hi = picked.select(*group, F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
     q = join_null_safe(join_null_safe(req, lo, [*group, "_lo"]), hi, [*group, "_hi"])
@@ -116,7 +116,7 @@ def box_summary(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
         "_hi_lim", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )
     x = df.select(*group, F.col(value).alias("_x")).filter(F.col("_x").isNotNull())
-    j = join_null_safe(x, broadcast_if_small(q.select(*group, "_lo_lim", "_hi_lim")), group)
+    j = join_null_safe(x, q.select(*group, "_lo_lim", "_hi_lim"), group)
     w = j.groupBy(*group).agg(
         F.min(F.when(F.col("_x") >= F.col("_lo_lim"), F.col("_x"))).alias("low_whisker"),
         F.max(F.when(F.col("_x") <= F.col("_hi_lim"), F.col("_x"))).alias("high_whisker"),

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import clean_elements, clean_list, combination_key, parse_amount
-from marquee.operators.joins import broadcast_if_small
 from marquee.plans.common import latest_details, table
 
 # Categories on this many records or fewer are merged into one 'Other' value.
@@ -156,7 +155,7 @@ def collapse_rare(df: DataFrame, id_col: str, col: str, max_rare: int = RARE_MAX
         F.count(F.lit(1)).alias("_n")
     )
     exploded = recs.select(id_col, F.explode(col).alias("v"))
-    mapped = exploded.join(broadcast_if_small(counts), ["v"], "inner").select(
+    mapped = exploded.join(counts, ["v"], "inner").select(
         id_col, F.when(F.col("_n") <= max_rare, F.lit(other)).otherwise(F.col("v")).alias("v")
     )
     reduced = mapped.groupBy(id_col).agg(F.array_sort(F.collect_set("v")).alias("values"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions import GROSS_BAND_EDGES, REPORT_BAND_EDGES, bin_left_closed, bin_right_closed
 from marquee.operators.evaluation import accuracy_summary, class_report as class_report_of, count_table, regression_metrics, residuals
-from marquee.operators.joins import broadcast_if_small
 from marquee.plans.features import FILM_FEATURES_CTE, _BAND_SQL, _SPLIT_SQL, film_feature_matrix, split_column
 
 REPORT_BANDS = list(range(len(REPORT_BAND_EDGES) + 1))
@@ -150,7 +149,7 @@ SELECT CAST(band AS INTEGER) AS band, CAST(support AS BIGINT) AS support, precis
 def decode_by_class_mean(train: DataFrame, scored: DataFrame, label: str, target: str, predicted: str) -> DataFrame:
     """Attach ``decoded``: the mean training target of the predicted class (null if unseen)."""
     means = train.groupBy(F.col(label).alias(predicted)).agg(F.avg(target).alias("decoded"))
-    return scored.join(broadcast_if_small(means), [predicted], "left")
+    return scored.join(means, [predicted], "left")
 
 
 def band_mean_decode(spark: SparkSession, root: str) -> DataFrame:

@@ -41,14 +41,11 @@ from marquee.functions import (
 from marquee.operators.ranking import keep_first
 from marquee.plans.catalog import HOT_KEYWORD, keyword_lists, link_catalog_frames
 from marquee.plans.common import table
-from marquee.plans.features import fit_vocabulary
+from marquee.plans.features import vocabulary
 from marquee.plans.reference import RATING_INDICATORS, adjust_by_index, budgets_usd, fold_rating, price_series
 from marquee.session import new_output_dir
 from marquee.sources.tables import write_csv
 
-# Largest genre vocabulary turned into indicator columns.
-MAX_GENRES = 200
-
 AWARD_COLUMNS = [
     "avg_studios_box_office", "n_oscar_wins", "n_oscar_nominations", "n_golden_wins", "n_golden_nominations",
     "n_wins", "n_places", "n_nominations", "director_n_oscar_wins", "director_n_oscar_nominations",
@@ -108,8 +105,13 @@ def feature_rows(spark: SparkSession, root: str, out: str) -> DataFrame:
     genres = clean_list("genre")
     rating = fold_rating("age_restrictions")
     ratings = [flag(rating == v).alias(k) for k, v in RATING_INDICATORS.items()]
-    vocab = fit_vocabulary(films, "genre", MAX_GENRES)
-    genre_flags = [flag(F.coalesce(F.array_contains(genres, g), F.lit(False))).alias(_column_name("genre_", g)) for g in vocab]
+    # Genres whose names differ only in punctuation or case share a column.
+    columns: dict[str, list[str]] = {}
+    for row in vocabulary(films, "genre").sort("value").collect():
+        columns.setdefault(_column_name("genre_", row["value"]), []).append(row["value"])
+    genre_flags = [
+        flag(F.coalesce(F.arrays_overlap(genres, F.array(*map(F.lit, same))), F.lit(False))).alias(name) for name, same in columns.items()
+    ]
     return films.select("*", *ratings, *genre_flags).drop("genre", "age_restrictions")
 
 

@@ -8,6 +8,8 @@ column expressions, so applying them never shuffles.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,6 @@ from marquee.functions import (
     plain_int,
     weekday_flag,
 )
-from marquee.operators.joins import broadcast_if_small
 from marquee.operators.ranking import row_number_by
 from marquee.plans.common import latest_details, table
 from marquee.plans.reference import convert_currency
@@ -45,15 +46,19 @@ FEATURE_COLUMNS = [
 ]
 
 
-def film_set(spark: SparkSession, root: str) -> DataFrame:
-    """F: latest record per movie_id with a gross above 0 (all detail columns kept, plus ``gross``)."""
-    latest = latest_details(table(spark, root, "film_details"))
+def film_set(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """F: latest record per movie_id with a gross above 0, with the named detail columns and ``gross``.
+
+    Only these columns are read and shuffled.
+    """
+    details = table(spark, root, "film_details").select("movie_id", "fetched_at", "record_id", "box_office_usd_2", *columns)
+    latest = latest_details(details)
     return latest.withColumn("gross", parse_amount("box_office_usd_2")).filter(F.col("gross") > 0)
 
 
 def film_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """One numeric feature row per film of F."""
-    films = film_set(spark, root)
+    films = film_set(spark, root, "budget", "released_date", "duration", "num_trailers", "genre", "country")
     released = parse_date("released_date", DETAIL_DATE)
     base = films.select(
         "movie_id",
@@ -113,31 +118,25 @@ FILM_FEATURE_MATRIX_SQL = "WITH " + FILM_FEATURES_CTE + "SELECT * FROM ffm"
 # --------------------------------------------------------------------------
 # genre_multi_hot
 
-MAX_VOCABULARY = 100_000
+def vocabulary(df: DataFrame, col: str) -> DataFrame:
+    """Distinct clean elements of a list column, as a table with column ``value``."""
+    return df.select(F.explode(clean_elements(col)).alias("value")).distinct()
 
 
-def fit_vocabulary(df: DataFrame, col: str, max_size: int = MAX_VOCABULARY) -> list[str]:
-    """Sorted distinct clean elements of a list column; refuses vocabularies over ``max_size``."""
-    vocab = df.select(F.explode(clean_elements(col)).alias("v")).distinct()
-    rows = vocab.orderBy("v").limit(max_size + 1).collect()
-    if len(rows) > max_size:
-        raise ValueError(f"vocabulary of {col} exceeds {max_size} values")
-    return [r["v"] for r in rows]
+def multi_hot_long(df: DataFrame, id_col: str, col: str, vocab: DataFrame, name: str) -> DataFrame:
+    """One row per (id, vocabulary value) with flag 1 when the clean list holds the value.
 
-
-def multi_hot_long(df: DataFrame, id_col: str, col: str, vocab: list[str], name: str) -> DataFrame:
-    """One row per (id, vocabulary value) with flag 1 when the clean list holds the value."""
-    lst = clean_list(col)
-    v = F.explode(F.array(*[F.lit(x) for x in vocab])).alias(name)
-    rows = df.select(id_col, lst.alias("_l"), v)
+    The vocabulary reaches the rows as one sorted list, so each row is expanded where it lies.
+    """
+    listed = vocab.agg(F.array_sort(F.collect_list("value")).alias("_vocabulary"))
+    rows = df.select(id_col, clean_list(col).alias("_l")).join(listed).select(id_col, "_l", F.explode("_vocabulary").alias(name))
     return rows.select(id_col, name, F.when(F.array_contains("_l", F.col(name)), 1).otherwise(0).alias("flag"))
 
 
 def genre_multi_hot(spark: SparkSession, root: str) -> DataFrame:
     """One indicator per (film, genre) over the genre vocabulary fitted on all films."""
-    films = film_set(spark, root)
-    vocab = fit_vocabulary(films, "genre")
-    return multi_hot_long(films, "movie_id", "genre", vocab, "genre")
+    films = film_set(spark, root, "genre")
+    return multi_hot_long(films, "movie_id", "genre", vocabulary(films, "genre"), "genre")
 
 
 GENRE_MULTI_HOT_SQL = r"""
@@ -220,7 +219,7 @@ IMPUTE_MEAN_FEATURES_SQL = (
 def split_column(id_col: str, seed: str = SPLIT_SEED, test_share: float = TEST_SHARE) -> F.Column:
     """'test' when the first 8 hex digits of md5(seed || id) fall below ``test_share`` of 16^8."""
     h = F.conv(F.substring(F.md5(F.concat(F.lit(seed), F.col(id_col))), 1, 8), 16, 10).cast("long")
-    return F.when(h < F.lit(int(test_share * 16**8)), F.lit("test")).otherwise(F.lit("train"))
+    return F.when(h < F.lit(math.ceil(test_share * 16**8)), F.lit("test")).otherwise(F.lit("train"))
 
 
 def random_split(spark: SparkSession, root: str) -> DataFrame:
@@ -228,14 +227,14 @@ def random_split(spark: SparkSession, root: str) -> DataFrame:
     return film_set(spark, root).select("movie_id", split_column("movie_id").alias("split"))
 
 
-_SPLIT_SQL = "CASE WHEN CAST(('0x' || substr(md5('1991' || movie_id), 1, 8)) AS BIGINT) < 858993459 THEN 'test' ELSE 'train' END"
+_SPLIT_SQL = "CASE WHEN CAST(('0x' || substr(md5('1991' || movie_id), 1, 8)) AS BIGINT) < 858993460 THEN 'test' ELSE 'train' END"
 
 RANDOM_SPLIT_SQL = "WITH " + FILM_FEATURES_CTE + f"SELECT movie_id, {_SPLIT_SQL} AS split FROM ffm"
 
 
 def ordered_split(spark: SparkSession, root: str, train_share: float = 0.8) -> DataFrame:
     """Films in release order (undated last, then by id): the first floor(0.8 n) train."""
-    films = film_set(spark, root).select("movie_id", parse_date("released_date", DETAIL_DATE).alias("released"))
+    films = film_set(spark, root, "released_date").select("movie_id", parse_date("released_date", DETAIL_DATE).alias("released"))
     n = films.count()
     cut = int(train_share * n)
     numbered = row_number_by(films, [], [F.col("released").asc_nulls_last(), F.col("movie_id").asc()], "pos")
@@ -258,7 +257,7 @@ def gross_band_labels(spark: SparkSession, root: str) -> DataFrame:
     """Each film's gross band (right-closed at 1M, 10M, 100M) and the size of its band."""
     films = film_set(spark, root).select("movie_id", "gross", band_column().alias("band"))
     sizes = films.groupBy("band").agg(F.count(F.lit(1)).alias("class_films"))
-    return films.join(broadcast_if_small(sizes), ["band"], "inner").select("movie_id", "gross", "band", "class_films")
+    return films.join(sizes, ["band"], "inner").select("movie_id", "gross", "band", "class_films")
 
 
 _BAND_SQL = "CAST(CASE WHEN gross <= 1000000 THEN 0 WHEN gross <= 10000000 THEN 1 WHEN gross <= 100000000 THEN 2 ELSE 3 END AS INTEGER)"
@@ -392,7 +391,7 @@ def duplicate_award_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def studio_average_gross(spark: SparkSession, root: str) -> DataFrame:
     """Average gross of each studio's films, with the studio's most frequent name."""
-    films = film_set(spark, root).filter(clean_list("production_studios_ids").isNotNull())
+    films = film_set(spark, root, "production_studios_ids", "production_studios").filter(clean_list("production_studios_ids").isNotNull())
     pairs = films.select(
         "movie_id", "gross", F.explode(F.arrays_zip("production_studios_ids", "production_studios")).alias("p")
     ).select("movie_id", "gross", F.col("p.production_studios_ids").alias("studio_id"), F.col("p.production_studios").alias("name"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import broadcast_if_small
 from marquee.operators.neighbours import hyperplanes, knn_exact, knn_lsh, merge_top_k, top_k_pairs, with_setting_buckets
 from marquee.operators.ranking import row_number_by
 from marquee.plans.features import SCALED_FEATURES, scaled_features
@@ -123,7 +122,7 @@ def smote(rows: DataFrame, k: int = K, seed: str = "1991") -> DataFrame:
     largest = sizes.agg(F.max("n")).first()[0] or 0
     need = sizes.withColumn("m", F.lit(largest) - F.col("n"))
     nn = knn_exact(rows.select("band", "id", "vec"), rows.select("band", "id", "vec"), ["band"], k, "euclidean", exclude_self=True)
-    numbered = row_number_by(rows, ["band"], ["id"], "_r").join(broadcast_if_small(need), ["band"], "inner")
+    numbered = row_number_by(rows, ["band"], ["id"], "_r").join(need, ["band"], "inner")
     per_row = (F.floor(F.col("m") / F.col("n")) + F.when(F.col("_r") <= F.pmod(F.col("m"), F.col("n")), 1).otherwise(0)).cast("int")
     origin = numbered.filter(per_row > 0).select(
         "band", "id", "vec", "n", F.explode(F.sequence(F.lit(0), per_row - 1)).alias("j")

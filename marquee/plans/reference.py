@@ -25,7 +25,6 @@ from marquee.functions import (
     recode,
     weekday_flag,
 )
-from marquee.operators.joins import broadcast_if_small
 from marquee.operators.series import fill_series_gaps
 from marquee.plans.common import clean_ledger_rows, table
 
@@ -43,7 +42,7 @@ def convert_currency(df: DataFrame, rates: DataFrame, amount: str, currency: str
     ``trunc(amount / rate)``; null when no rate exists for that year, when the
     year is before ``min_year``, or when the amount is 0.
     """
-    r = broadcast_if_small(rates.select(F.col("currency").alias("_cur"), F.col("year").alias("_yr"), "rate"))
+    r = rates.select(F.col("currency").alias("_cur"), F.col("year").alias("_yr"), "rate")
     joined = df.join(r, (F.col(currency) == F.col("_cur")) & (F.col(year) == F.col("_yr")), "left")
     foreign = F.when(F.col(year) >= min_year, F.try_divide(F.col(amount), F.col("rate")).cast("bigint"))
     usd = F.when(F.col(amount) == 0, F.lit(None)).when(F.col(currency) == "USD", F.col(amount)).otherwise(foreign)
@@ -225,7 +224,7 @@ BASE_PRICE_YEAR = 2017
 
 def adjust_by_index(df: DataFrame, series: DataFrame, value: str, year: str, base: int = BASE_PRICE_YEAR) -> DataFrame:
     """Add ``adjusted``: ``trunc(value / price[year] * price[base])``; null outside the series."""
-    s = broadcast_if_small(series.select(F.col("year").alias("_y"), F.col("price").alias("_p")))
+    s = series.select(F.col("year").alias("_y"), F.col("price").alias("_p"))
     row = series.filter(F.col("year") == base).select("price").first()
     base_price = F.lit(row["price"] if row else None).cast("double")
     joined = df.join(s, F.col(year) == F.col("_y"), "left")

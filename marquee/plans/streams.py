@@ -41,10 +41,8 @@ FROM plot_keywords GROUP BY keyword, CAST(fetched_at AS DATE)
 """
 
 UPSERT_DETAILS_STREAM_SQL = """
-SELECT movie_id, record_id, movie, released_date, country, genre, directors, directors_ids, leading_actors,
-       leading_actors_ids, production_studios, production_studios_ids, duration, budget, box_office_usd,
-       box_office_usd_2, age_restrictions, num_trailers, poster_link, plot_summary, fetched_at, fetches FROM (
+SELECT movie_id, record_id, movie, fetched_at, versions FROM (
   SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at DESC, record_id DESC) AS rn,
-         count(*) OVER (PARTITION BY movie_id) AS fetches
+         count(*) OVER (PARTITION BY movie_id) AS versions
   FROM film_details) WHERE rn = 1
 """

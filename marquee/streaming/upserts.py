@@ -128,18 +128,34 @@ def keyword_day_counts(spark: SparkSession, source: str, out_dir: str, max_files
 # --------------------------------------------------------------------------
 # latest detail record per title id
 
-DETAIL_KEY = ["movie_id"]
+RECORD_COLUMNS = ["record_id", "movie", "fetched_at"]
 
 
-def latest_record(rows: DataFrame) -> DataFrame:
-    """Per movie_id, the record with the latest fetch (ties broken by the larger record_id)."""
-    cols = [c for c in rows.columns if c != "movie_id"]
-    latest = F.max_by(F.struct(*cols), F.struct("fetched_at", "record_id")).alias("latest")
-    return rows.groupBy("movie_id").agg(latest, F.count(F.lit(1)).alias("fetches"))
+def merge_records(parts: DataFrame) -> DataFrame:
+    """Per movie_id, the record with the latest fetch (ties to the larger record_id) and the sum of ``versions``."""
+    latest = F.max_by(F.struct(*RECORD_COLUMNS), F.struct("fetched_at", "record_id")).alias("latest")
+    return parts.groupBy("movie_id").agg(latest, F.sum("versions").alias("versions")).select("movie_id", "latest.*", "versions")
 
 
 def upsert_details(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the detail upsert stream; returns the latest record per movie_id and its number of fetches."""
-    run_update_stream(spark, source, out_dir, latest_record, max_files_per_trigger)
-    s = current_state(spark, out_dir, DETAIL_KEY)
-    return s.select("movie_id", "latest.*", F.col("fetches").cast("bigint"))
+    """Merge newly arrived detail fetches into the target table, then return it.
+
+    Returns one row per movie_id: the latest record and ``versions``, the number
+    of records seen. Every batch merges the target's last version with its own
+    records into a new version, numbered as the batch. A batch that is repeated
+    after a failure starts from the same version and replaces its own result,
+    so no record counts twice.
+    """
+    target = f"{out_dir.rstrip('/')}/target"
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.select("movie_id", *RECORD_COLUMNS, F.lit(1).cast("bigint").alias("versions"))
+        if batch_id:
+            arrived = arrived.unionByName(batch.sparkSession.read.parquet(f"{target}/{BATCH_COL}={batch_id - 1}"))
+        merge_records(arrived).write.mode("overwrite").parquet(f"{target}/{BATCH_COL}={batch_id}")
+
+    stream = _stream(spark, source, max_files_per_trigger).writeStream.option("checkpointLocation", f"{out_dir.rstrip('/')}/checkpoint")
+    stream.foreachBatch(merge_batch).trigger(availableNow=True).start().awaitTermination()
+    versions = spark.read.parquet(target)
+    last = versions.agg(F.max(BATCH_COL)).first()[0]
+    return versions.where(F.col(BATCH_COL) == last).drop(BATCH_COL)

@@ -121,5 +121,20 @@ def test_upsert_details_keeps_latest_fetch(spark):
     src = f"{base}/src"
     os.makedirs(src)
     _write_parts(spark, pdf, src, [[1, 4], [0, 2, 3]])
-    got = {r["movie_id"]: (r["movie"], r["fetches"]) for r in upsert_details(spark, src, f"{base}/out", 1).collect()}
-    assert got == {"tt1": ("New title", 2), "tt2": ("Only", 1), "tt3": ("Tie high id", 2)}
+    got = upsert_details(spark, src, f"{base}/out", 1)
+    assert got.columns == ["movie_id", "record_id", "movie", "fetched_at", "versions"]
+    want = {"tt1": ("New title", 2), "tt2": ("Only", 1), "tt3": ("Tie high id", 2)}
+    assert {r["movie_id"]: (r["movie"], r["versions"]) for r in got.collect()} == want
+
+    # A restart without new files changes nothing.
+    again = upsert_details(spark, src, f"{base}/out", 1)
+    assert {r["movie_id"]: (r["movie"], r["versions"]) for r in again.collect()} == want
+
+    # A batch whose completion was not recorded runs again; its records do not count twice.
+    commits = f"{base}/out/checkpoint/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for f in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{commits}/{f}"):
+            os.remove(f"{commits}/{f}")
+    replayed = upsert_details(spark, src, f"{base}/out", 1)
+    assert {r["movie_id"]: (r["movie"], r["versions"]) for r in replayed.collect()} == want
