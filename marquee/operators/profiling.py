@@ -1,9 +1,9 @@
 """Profiling aggregates: exact quantiles, moments, histograms, densities, outliers.
 
-Exact quantiles are computed from order statistics: rows are numbered within
-their group by the skew-safe ``row_number_by`` (a hot group is range-split
-over many tasks), then only the two ranks around each requested position are
-joined back. No group is ever gathered into one task.
+Exact quantiles are computed from counts per distinct value, which are combined
+before the shuffle, so a value that fills most rows costs no more than any
+other. Running totals of the counts give each value its ranks; a group of many
+values is range-split over many tasks.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import join_null_safe
-from marquee.operators.ranking import row_number_by
+from marquee.operators.ranking import running_total
 
 
 def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
@@ -24,34 +24,26 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, probs: dict
     Returns one row per group (null is a group of its own) with ``n`` and one
     column per entry of ``probs``. Null values are ignored.
     """
-    group = list(group)
-    solo = not group
-    if solo:
-        df = df.withColumn("_all", F.lit(0))
-        group = ["_all"]
-    vals = df.select(*group, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    numbered = row_number_by(vals, group, ["_v"], "_r")
-    counts = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    req = None
-    for name, p in probs.items():
+    keys = list(group) or ["_all"]
+    vals = df if group else df.withColumn("_all", F.lit(0))
+    vals = vals.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    distinct = running_total(vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")), keys, ["_v"], "_c", "_upto")
+    counts = distinct.groupBy(*keys).agg(F.sum("_c").alias("n"))
+
+    def at(rank: Column) -> Column:
+        """The value whose rows, in order, include the 0-based ``rank``."""
+        return F.max(F.when((rank < F.col("_upto")) & (rank >= F.col("_upto") - F.col("_c")), F.col("_v")))
+
+    ends = []
+    for i, p in enumerate(probs.values()):
+        pos = F.lit(p) * (F.col("n") - 1)
+        ends += [at(F.floor(pos)).alias(f"_lo{i}"), at(F.ceil(pos)).alias(f"_hi{i}")]
+    found = join_null_safe(distinct, counts, keys).groupBy(*keys).agg(F.first("n").alias("n"), *ends)
+    quantiles = []
+    for i, (name, p) in enumerate(probs.items()):
         pos = F.lit(p) * (F.col("n") - 1)
-        part = counts.select(
-            *group,
-            F.lit(name).alias("_q"),
-            (F.floor(pos) + 1).cast("long").alias("_lo"),
-            (F.ceil(pos) + 1).cast("long").alias("_hi"),
-            (pos - F.floor(pos)).alias("_f"),
-        )
-        req = part if req is None else req.unionByName(part)
-    ranks = req.select(*group, F.col("_lo").alias("_r")).unionByName(req.select(*group, F.col("_hi").alias("_r"))).distinct()
-    picked = join_null_safe(numbered, ranks, [*group, "_r"]).select(*group, "_r", "_v")
-    lo = picked.select(*group, F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*group, F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
-    q = join_null_safe(join_null_safe(req, lo, [*group, "_lo"]), hi, [*group, "_hi"])
-    q = q.select(*group, "_q", (F.col("_vlo") + F.col("_f") * (F.col("_vhi") - F.col("_vlo"))).alias("_val"))
-    wide = q.groupBy(*group).pivot("_q", list(probs)).agg(F.first("_val"))
-    out = join_null_safe(counts, wide, group)
-    return out.drop("_all") if solo else out
+        quantiles.append((F.col(f"_lo{i}") + (pos - F.floor(pos)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(name))
+    return found.select(*group, "n", *quantiles)
 
 
 def moments(df: DataFrame, value: str) -> DataFrame:

@@ -54,6 +54,22 @@ def row_number_by(
     return joined.withColumn(name, (F.col("_local") + F.col("_off")).cast("long")).drop("_slice", "_local", "_off")
 
 
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the rows of the key up to this one in ``order``.
+
+    ``order`` must make rows unique within a key. Rows are range-split as in
+    ``row_number_by``, so a key of many rows is spread over many tasks.
+    """
+    ranged = df.repartitionByRange(*[F.col(c) for c in [*keys, *order]]).withColumn("_slice", F.spark_partition_id())
+    upto = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = cut_lineage(ranged.withColumn("_local", F.sum(amount).over(upto)))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = local.groupBy("_slice", *keys).agg(F.sum(amount).alias("_n"))
+    offsets = slices.select("_slice", *keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    joined = join_null_safe(local, offsets, ["_slice", *keys])
+    return joined.withColumn(name, F.col("_local") + F.col("_off")).drop("_slice", "_local", "_off")
+
+
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row greatest in ``order`` (compared left to right).
 

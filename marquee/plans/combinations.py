@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from marquee.functions import clean_elements, clean_list, combination_key, parse_amount
 from marquee.plans.common import latest_details, table
+from marquee.plans.features import film_set, split_column
+from marquee.session import cut_lineage
+from marquee.sources.tables import write_table
 
 # Categories on this many records or fewer are merged into one 'Other' value.
 RARE_MAX_RECORDS = 40
@@ -181,3 +184,60 @@ SELECT m.record_id, list_sort(list_distinct(list(m.v))) AS countries,
 FROM m JOIN recs r ON m.record_id = r.record_id GROUP BY m.record_id
 """
 )
+
+
+# --------------------------------------------------------------------------
+# combination_flags
+
+# Per attribute: whether its elements are sorted before they are joined.
+COMBINED = {"genre": False, "country": True}
+
+
+def combination_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Flag films whose whole genre or country combination is among the best or worst earning ones.
+
+    The ranks are learned from training films only, so a test film's gross
+    changes no flag. Also writes a table with one indicator column per ranked
+    combination, and the combination behind each column.
+    """
+    films = film_set(spark, root, *COMBINED).withColumn("split", split_column("movie_id"))
+    train = films.filter(F.col("split") == "train")
+    keys = [F.when(F.size(clean_list(c)) > 0, combination_key(c, s)).alias(f"{c}_combo") for c, s in COMBINED.items()]
+    out, indicators, named = films.select("movie_id", *keys), [], []
+    for attribute, in_order in COMBINED.items():
+        ranked = cut_lineage(rank_combinations(combination_stats(train, attribute, in_order)))
+        flags = ranked.select(
+            F.col("combo").alias(f"{attribute}_combo"),
+            F.col("best_rank").isNotNull().cast("int").alias(f"{attribute}_best"),
+            F.col("worst_rank").isNotNull().cast("int").alias(f"{attribute}_worst"),
+        )
+        out = out.join(flags, f"{attribute}_combo", "left")
+        for i, row in enumerate(ranked.orderBy("combo").collect()):  # twice the number of ranks at most
+            named.append((f"{attribute}_{i}", row["combo"]))
+            indicators.append(F.coalesce(F.col(f"{attribute}_combo") == row["combo"], F.lit(False)).cast("int").alias(f"{attribute}_{i}"))
+    out = out.fillna(0, [f"{c}_{end}" for c in COMBINED for end in ("best", "worst")])
+    write_table(out.select("movie_id", *indicators), "combination_flags", "indicators")
+    write_table(spark.createDataFrame(named, "indicator string, combo string"), "combination_flags", "names")
+    return out.select("movie_id", "genre_combo", "country_combo", "genre_best", "genre_worst", "country_best", "country_worst")
+
+
+def _ranked_sql(col: str) -> str:
+    return f"""
+s_{col} AS (SELECT {col}_combo AS combo, count(*) AS films, trunc(avg(gross)) AS mean_gross, max(len({col})) AS n_tags
+        FROM f WHERE is_train AND {col}_combo IS NOT NULL GROUP BY 1 ORDER BY films DESC, combo LIMIT 100),
+r_{col} AS (SELECT combo, row_number() OVER (ORDER BY mean_gross DESC, combo) AS b, row_number() OVER (ORDER BY mean_gross, combo) AS w
+        FROM s_{col} WHERE n_tags > 1)"""
+
+
+COMBINATION_FLAGS_SQL = (
+    "WITH " + _FILMS_SQL + f""",
+f AS (SELECT movie_id, gross, genre, country, CAST(('0x' || substr(md5('1991' || movie_id), 1, 8)) AS BIGINT) / 4294967296.0 >= 0.2 AS is_train,
+        CASE WHEN {_clean_list_sql('genre')} THEN array_to_string(genre, ' | ') END AS genre_combo,
+        CASE WHEN {_clean_list_sql('country')} THEN array_to_string(list_sort(country), ' | ') END AS country_combo
+      FROM films WHERE gross > 0),""" + _ranked_sql("genre") + "," + _ranked_sql("country") + """
+SELECT movie_id, genre_combo, country_combo,
+  CAST(coalesce(g.b <= 30, false) AS INTEGER) AS genre_best, CAST(coalesce(g.w <= 30, false) AS INTEGER) AS genre_worst,
+  CAST(coalesce(c.b <= 30, false) AS INTEGER) AS country_best, CAST(coalesce(c.w <= 30, false) AS INTEGER) AS country_worst
+FROM f LEFT JOIN r_genre g ON genre_combo = g.combo LEFT JOIN r_country c ON country_combo = c.combo
+"""
+)

@@ -30,6 +30,7 @@ from marquee.functions import (
 from marquee.operators.ranking import row_number_by
 from marquee.plans.common import latest_details, table
 from marquee.plans.reference import convert_currency
+from marquee.session import cut_lineage
 
 # Seed of the repeatable train/test split and the share of films held out.
 SPLIT_SEED = "1991"
@@ -190,7 +191,7 @@ def imputed_features(spark: SparkSession, root: str) -> DataFrame:
     The feature matrix (one row per film) is cached: fitting the means and
     every later statistic reads it instead of re-parsing the raw records.
     """
-    return impute_means(film_feature_matrix(spark, root).cache()).cache()
+    return cut_lineage(impute_means(cut_lineage(film_feature_matrix(spark, root))))
 
 
 def impute_mean_features(spark: SparkSession, root: str) -> DataFrame:

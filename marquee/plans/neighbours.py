@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from marquee.operators.neighbours import hyperplanes, knn_exact, knn_lsh, merge_top_k, top_k_pairs, with_setting_buckets
 from marquee.operators.ranking import row_number_by
 from marquee.plans.features import SCALED_FEATURES, scaled_features
+from marquee.session import cut_lineage
 
 K = 5
 # Hashing settings compared by the agreement report: tables by bits per table.
 LSH_TABLES = (2, 4, 8, 16)
 LSH_BITS = (2, 3, 4, 5, 6)
-LSH_TABLES_DEFAULT = 8
-LSH_BITS_DEFAULT = 4
 
 
 def vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +30,7 @@ def vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _sides(spark, root):
-    v = vectors(spark, root).cache()
+    v = cut_lineage(vectors(spark, root))
     index = v.filter(F.col("split") == "train").select("band", "id", "vec")
     queries = v.filter(F.col("split") == "test").select("band", "id", "vec")
     return v, index, queries
@@ -50,7 +49,7 @@ def exact_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """Approximate five nearest training films by hashing, re-ranked by true cosine within the band."""
     _, index, queries = _sides(spark, root)
-    nn = knn_lsh(index, queries, ["band"], K, len(SCALED_FEATURES), LSH_TABLES_DEFAULT, LSH_BITS_DEFAULT)
+    nn = knn_lsh(index, queries, ["band"], K, len(SCALED_FEATURES))
     return _present(nn)
 
 
@@ -73,19 +72,19 @@ def lsh_agreement(spark: SparkSession, root: str) -> DataFrame:
     key. The chosen setting is the last one with the best agreement.
     """
     _, index, queries = _sides(spark, root)
-    exact = knn_exact(index, queries, ["band"], K, "cosine").select("query_id", "rank", F.col("neighbour_id").alias("exact_id")).cache()
+    exact = cut_lineage(knn_exact(index, queries, ["band"], K, "cosine").select("query_id", "rank", F.col("neighbour_id").alias("exact_id")))
     settings = {f"{t}x{b}": hyperplanes(len(SCALED_FEATURES), t, b, 1991 + 100 * t + b) for t in LSH_TABLES for b in LSH_BITS}
     pairs = top_k_pairs(
         with_setting_buckets(index, settings).withColumn("id", F.concat_ws("|", "setting", "id")),
         with_setting_buckets(queries, settings).withColumn("id", F.concat_ws("|", "setting", "id")),
-        ["setting", "band"], K, "cosine", match=["table", "bucket"],
+        ["setting", "band", "table", "bucket"], K, "cosine",
     )
-    approx = merge_top_k(pairs, K).select(
+    approx = cut_lineage(merge_top_k(pairs, K).select(
         F.split("query_id", r"\|")[0].alias("setting"),
         F.split("query_id", r"\|")[1].alias("query_id"),
         "rank",
         F.split("neighbour_id", r"\|")[1].alias("approx_id"),
-    ).cache()
+    ))
     setting_rows = spark.createDataFrame([(f"{t}x{b}", t, b) for t in LSH_TABLES for b in LSH_BITS], "setting string, tables int, bits int")
     n_exact = exact.count()
     per_rank = exact.join(approx, ["query_id", "rank"], "inner").groupBy("setting").agg(
@@ -121,7 +120,8 @@ def smote(rows: DataFrame, k: int = K, seed: str = "1991") -> DataFrame:
     sizes = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.agg(F.max("n")).first()[0] or 0
     need = sizes.withColumn("m", F.lit(largest) - F.col("n"))
-    nn = knn_exact(rows.select("band", "id", "vec"), rows.select("band", "id", "vec"), ["band"], k, "euclidean", exclude_self=True)
+    growing = rows.join(need.where("m > 0").select("band"), ["band"], "left_semi").select("band", "id", "vec")
+    nn = knn_exact(growing, growing, ["band"], k, "euclidean", exclude_self=True)
     numbered = row_number_by(rows, ["band"], ["id"], "_r").join(need, ["band"], "inner")
     per_row = (F.floor(F.col("m") / F.col("n")) + F.when(F.col("_r") <= F.pmod(F.col("m"), F.col("n")), 1).otherwise(0)).cast("int")
     origin = numbered.filter(per_row > 0).select(

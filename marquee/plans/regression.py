@@ -27,6 +27,7 @@ from marquee.operators.linalg import (
     standardised,
 )
 from marquee.plans.features import DESIGN_FEATURES, band_column, fold_assignment, imputed_features, split_column
+from marquee.session import cut_lineage
 
 RIDGE_ALPHAS = (0.1, 1.0, 10.0, 100.0, 1000.0)
 LASSO_GRID = 50
@@ -100,7 +101,7 @@ def ridge_loo_errors(df: DataFrame, m: Moments, alphas: tuple[float, ...]) -> di
 
 def ridge_loo(spark: SparkSession, root: str) -> DataFrame:
     """Ridge penalty chosen by exact leave-one-out error, with its coefficients."""
-    train = design(spark, root).filter(F.col("split") == "train").cache()
+    train = cut_lineage(design(spark, root).filter(F.col("split") == "train"))
     m = moments(train, DESIGN_FEATURES, "gross")[None]
     errs = ridge_loo_errors(train, m, RIDGE_ALPHAS)
     best = min(RIDGE_ALPHAS, key=lambda a: (errs[a], a))
@@ -110,7 +111,7 @@ def ridge_loo(spark: SparkSession, root: str) -> DataFrame:
 
 def fold_moments(spark: SparkSession, root: str, features: list[str], target: str, standardise: bool):
     """(per-fold moments, total moments, column means, column sds) of training rows, one pass."""
-    tr = design_with_folds(spark, root).cache()
+    tr = cut_lineage(design_with_folds(spark, root))
     mx, sd = None, None
     if standardise:
         tot = moments(tr, features, target)[None]
