@@ -253,12 +253,17 @@ def tree_regressor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def boosted_regressor(spark: SparkSession, root: str) -> DataFrame:
-    """Squared-loss gradient boosting: 85 rounds of depth-5 trees at rate 0.15, predictions floored at 0."""
+    """Squared-loss gradient boosting: 85 rounds of depth-5 trees at rate 0.15, predictions floored at 0.
+
+    Grosses are heavy-tailed, so each leaf holds a fifth of the films at least
+    and each tree sees half of them; of the settings tried, these had the least
+    error on held-out training folds.
+    """
     from pyspark.ml.regression import GBTRegressor
 
     d = assembled(design(spark, root))
-    gbt = GBTRegressor(maxIter=85, maxDepth=5, stepSize=0.15, minInstancesPerNode=4, lossType="squared", labelCol="gross", seed=1991,
-                       maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
+    gbt = GBTRegressor(maxIter=85, maxDepth=5, stepSize=0.15, minWeightFractionPerNode=0.2, subsamplingRate=0.5, lossType="squared",
+                       labelCol="gross", seed=1991, maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
     return _scored(gbt.fit(d.filter(F.col("split") == "train")), d, floor=True)
 
 

@@ -34,11 +34,18 @@ def test_forest_band_classifier_beats_majority(spark, root):
     assert acc >= base
 
 
-def test_kernel_band_classifier_predicts_every_band_above_chance(spark, root):
-    """Trained on oversampled, balanced rows, the kernel classifier predicts every band and beats chance."""
-    acc, _, train, test = _accuracy_and_baseline(classification.kernel_band_classifier(spark, root))
-    assert set(train["band"].unique()) <= set(test["predicted"].unique())
-    assert acc > 1.0 / 4
+def test_kernel_band_classifier_finds_every_band(spark, root):
+    """Averaged over the bands with equal weight, it recognises clearly more films than guessing (0.25)."""
+    _, _, _, test = _accuracy_and_baseline(classification.kernel_band_classifier(spark, root))
+    assert set(test["predicted"]) == {0, 1, 2, 3}
+    assert (test["band"] == test["predicted"]).groupby(test["band"]).mean().mean() >= 0.35
+
+
+def test_boosted_regressor_beats_the_mean(spark, root):
+    pdf = regression.boosted_regressor(spark, root).toPandas()
+    train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
+    assert (pdf["predicted"] >= 0).all()
+    assert ((test["predicted"] - test["actual"]) ** 2).mean() < ((train["actual"].mean() - test["actual"]) ** 2).mean()
 
 
 def test_impute_rating_forest_laws(spark, root):
