@@ -150,13 +150,12 @@ def collapse_rare(df: DataFrame, id_col: str, col: str, max_rare: int = RARE_MAX
     """Each record's clean, non-empty list with values on ``max_rare`` records or fewer as ``other``.
 
     Returns (id, values sorted and distinct, multi) where multi is 1 when the
-    original list has more than one element.
+    original list has more than one element. Partly missing lists are left out
+    of the result, but their values count.
     """
     lst = clean_list(col)
     recs = df.filter(lst.isNotNull() & (F.size(lst) > 0)).select(id_col, col)
-    counts = recs.select(id_col, F.explode(F.array_distinct(col)).alias("v")).groupBy("v").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    counts = category_frequencies(df, id_col, [col]).select(F.col("value").alias("v"), F.col("records").alias("_n"))
     exploded = recs.select(id_col, F.explode(col).alias("v"))
     mapped = exploded.join(counts, ["v"], "inner").select(
         id_col, F.when(F.col("_n") <= max_rare, F.lit(other)).otherwise(F.col("v")).alias("v")
@@ -176,7 +175,7 @@ COLLAPSE_RARE_COUNTRIES_SQL = (
     "WITH recs AS (SELECT record_id, country FROM film_details WHERE "
     + _clean_list_sql("country")
     + r"""),
-cnt AS (SELECT v, count(*) AS n FROM (SELECT DISTINCT record_id, unnest(country) AS v FROM recs) GROUP BY v),
+cnt AS (SELECT v, count(*) AS n FROM (SELECT DISTINCT record_id, unnest(country) AS v FROM film_details) GROUP BY v),
 ex AS (SELECT record_id, unnest(country) AS v FROM recs),
 m AS (SELECT ex.record_id, CASE WHEN cnt.n <= 40 THEN 'Other' ELSE ex.v END AS v FROM ex JOIN cnt ON ex.v = cnt.v)
 SELECT m.record_id, list_sort(list_distinct(list(m.v))) AS countries,

@@ -392,11 +392,11 @@ def duplicate_award_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def studio_average_gross(spark: SparkSession, root: str) -> DataFrame:
     """Average gross of each studio's films, with the studio's most frequent name."""
-    films = film_set(spark, root, "production_studios_ids", "production_studios").filter(clean_list("production_studios_ids").isNotNull())
+    films = film_set(spark, root, "production_studios_ids", "production_studios")
     pairs = films.select(
         "movie_id", "gross", F.explode(F.arrays_zip("production_studios_ids", "production_studios")).alias("p")
     ).select("movie_id", "gross", F.col("p.production_studios_ids").alias("studio_id"), F.col("p.production_studios").alias("name"))
-    pairs = pairs.filter(F.col("studio_id").isNotNull())
+    pairs = pairs.filter(null_if_missing("studio_id").isNotNull())
     per_film = pairs.select("studio_id", "movie_id", "gross").distinct()
     stats = per_film.groupBy("studio_id").agg(F.count(F.lit(1)).alias("films"), F.avg("gross").alias("mean_gross"))
     names = pairs.filter(F.col("name").isNotNull()).groupBy("studio_id", "name").agg(F.count(F.lit(1)).alias("_n"))
@@ -410,13 +410,13 @@ STUDIO_AVERAGE_GROSS_SQL = r"""
 WITH latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at DESC, record_id DESC) AS rn
            FROM film_details) WHERE rn = 1),
 fs AS (SELECT *, TRY_CAST(NULLIF(regexp_extract(replace(box_office_usd_2, ',', ''), '(\d+)', 1), '') AS BIGINT) AS gross FROM latest),
-f AS (SELECT * FROM fs WHERE gross > 0 AND production_studios_ids IS NOT NULL
-      AND len(list_filter(production_studios_ids, lambda e: e IS NULL OR regexp_replace(e, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') = '' OR e = 'N/A')) = 0),
-p AS (SELECT movie_id, gross, production_studios_ids[i] AS studio_id, production_studios[i] AS name
+f AS (SELECT * FROM fs WHERE gross > 0 AND production_studios_ids IS NOT NULL),
+p0 AS (SELECT movie_id, gross, production_studios_ids[i] AS studio_id, production_studios[i] AS name
       FROM f, range(1, CAST(greatest(len(production_studios_ids), len(coalesce(production_studios, []))) + 1 AS BIGINT)) t(i)),
-pf AS (SELECT DISTINCT studio_id, movie_id, gross FROM p WHERE studio_id IS NOT NULL),
+p AS (SELECT * FROM p0 WHERE regexp_replace(studio_id, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') NOT IN ('', 'N/A')),
+pf AS (SELECT DISTINCT studio_id, movie_id, gross FROM p),
 st AS (SELECT studio_id, count(*) AS films, avg(gross) AS mean_gross FROM pf GROUP BY studio_id),
-nm AS (SELECT studio_id, name, count(*) AS n FROM p WHERE studio_id IS NOT NULL AND name IS NOT NULL GROUP BY studio_id, name),
+nm AS (SELECT studio_id, name, count(*) AS n FROM p WHERE name IS NOT NULL GROUP BY studio_id, name),
 bn AS (SELECT studio_id, name FROM (SELECT *, row_number() OVER (PARTITION BY studio_id ORDER BY n DESC, name ASC) AS r FROM nm) WHERE r = 1)
 SELECT st.studio_id, bn.name, st.films, st.mean_gross FROM st LEFT JOIN bn ON st.studio_id = bn.studio_id
 """

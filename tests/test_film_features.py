@@ -42,6 +42,12 @@ def test_documents_without_terms_count(spark):
     assert np.isclose(found["d1", "a"], a / np.hypot(a, b)) and np.isclose(found["d2", "a"], 1)
 
 
+def test_values_of_partly_missing_lists_count(spark):
+    rows = [(1, ["USA", "Peru"]), (2, ["USA", None])]
+    df = spark.createDataFrame(rows, "id int, country array<string>")
+    assert [tuple(r) for r in combinations.collapse_rare(df, "id", "country", max_rare=1).collect()] == [(1, ["Other", "USA"], 1)]
+
+
 def test_test_films_do_not_change_combination_flags(spark, small_root, tmp_path):
     details = spark.read.parquet(f"{small_root}/film_details.parquet")
     raised = F.when((split_column("movie_id") == "test") & F.col("box_office_usd_2").rlike("[1-9]"), "$999,999,999")
