@@ -41,9 +41,18 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns; see ``exact_duplicates``.
+    """One row of each group of equal texts, with all its columns.
 
-    Rows without an id are dropped.
+    The groups are those of ``exact_duplicates``, and so is the choice by id,
+    but of rows that repeat the id that stays only one is returned. A row
+    without an id stays if all ids of its group are null. The row is picked
+    while grouping, so copies are combined before the shuffle and nothing is
+    joined back.
     """
-    kept = exact_duplicates(docs, id_col, text_col, keep).where("kept").select(F.col(id_col).alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_col] == kept["_kept_id"], "left_semi")
+    known = F.col(id_col).isNotNull()
+    pick, known_first = {"smallest": (F.min_by, ~known), "largest": (F.max_by, known)}[keep]
+    body = folded(F.col(text_col))
+    rows = docs.select(
+        F.md5(body).alias("hash"), body.alias("body"), F.struct(known_first, F.col(id_col), F.xxhash64(text_col)).alias("order"), F.struct("*").alias("row")
+    )
+    return rows.groupBy("hash", "body").agg(pick("row", "order").alias("row")).select("row.*")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.llm.batches import map_columns, text_slices
 
@@ -124,7 +125,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     Returns the id, ``lang_pred`` and ``score``, its posterior probability. A
     null text and one without letters are ``und`` with score 0; ties go to the
     language that comes first in the alphabet. Repeated rows stay; other
-    columns of ``docs`` are ignored.
+    columns of ``docs`` are ignored. The id may be of any type, also a struct
+    of a whole row, which is then handed on with the result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -148,8 +150,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
         return apply
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return map_columns(rows, make, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+    schema = StructType().add("id", rows.schema["id"].dataType).add("lang_pred", "string").add("score", "double")
+    return map_columns(rows, make, schema).withColumnRenamed("id", id_col)
 
 
 def fold(id_col: str | Column, folds: int) -> Column:

@@ -21,6 +21,14 @@ def test_exact_groups(spark):
     assert exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_repeated_rows(spark):
+    rows = [(1, "Same", "a"), (1, "Same", "a"), (1, "other", "b"), (None, "same", "c"), (None, "alone", "d"), (None, "alone", "d"), (2, None, "e"), (3, "", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `row` string").repartition(3)
+    smallest = sorted(map(tuple, drop_exact_duplicates(docs).collect()), key=str)
+    assert smallest == [(1, "Same", "a"), (1, "other", "b"), (2, None, "e"), (None, "alone", "d")]
+    assert {r["row"] for r in drop_exact_duplicates(docs, keep="largest").collect()} == {"a", "b", "d", "f"}
+
+
 def _pages(spark):
     rows = [(i, f"own {i}\n All rights reserved \n\nmore {i}", f"site{i}") for i in range(12)]
     rows += [(100 + i, "on four sites\nown", f"site{i % 4}") for i in range(40)]
