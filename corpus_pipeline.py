@@ -16,21 +16,21 @@ from marquee.sources.tables import read_table, write_table
 MIN_LANGUAGE_SCORE = 0.5
 
 
-def _keep(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is among the decided ones."""
-    return docs.join(decided.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Every row as its own id, so that a decision on a text needs no join to take effect."""
+    return docs.select(F.struct("*").alias("row"), "text")
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those of no clear language."""
-    found = language.identify_language(docs, language.train_language_model(docs))
-    return _keep(docs, found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
+    found = language.identify_language(_whole_rows(docs), language.train_language_model(docs), id_col="row")
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
 
 
 def toxicity_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     known = toxicity.sample_labelled(docs, read_table(spark, sf_dir, "labels"))
-    return _keep(docs, toxicity.score_toxicity(docs, toxicity.train_toxicity_model(known)).where("score < 0.5"))
+    return toxicity.score_toxicity(_whole_rows(docs), toxicity.train_toxicity_model(known), id_col="row").where("score < 0.5").select("row.*")
 
 
 def exact_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +39,16 @@ def exact_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar texts: five-word n-grams, similarity 0.8 or more."""
-    return _keep(docs, near_duplicates.near_duplicates(docs).where("doc_id = component_id"))
+    """Keep one of each group of similar texts: five-word n-grams, similarity 0.8 or more.
+
+    Equal texts are gone by now, so the id and a hash of the text tell all rows
+    apart, also those that repeat an id or have none.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicates.near_duplicates(docs.select(key.alias("key"), "text"), id_col="key")
+    dropped = groups.where("key <> component_id").select("key.*").toDF("dropped_id", "dropped_hash")
+    same = docs["doc_id"].eqNullSafe(dropped["dropped_id"]) & (F.xxhash64(docs["text"]) == dropped["dropped_hash"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
