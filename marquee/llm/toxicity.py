@@ -19,6 +19,7 @@ from functools import lru_cache
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.llm.batches import map_columns, text_slices
 
@@ -245,7 +246,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     """``score`` of every text, 0 to 1: the probability that it is toxic.
 
     Null texts and texts without words score 0. Repeated rows stay; other
-    columns of ``docs`` are ignored.
+    columns of ``docs`` are ignored. The id may be of any type, also a struct
+    of a whole row, which is then handed on with the result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -265,5 +267,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         return apply
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return map_columns(rows, make, f"id {kind}, score double").withColumnRenamed("id", id_col)
+    return map_columns(rows, make, StructType().add("id", rows.schema["id"].dataType).add("score", "double")).withColumnRenamed("id", id_col)
