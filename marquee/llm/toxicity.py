@@ -32,6 +32,9 @@ SPAN = 6
 #: Base-2 logarithm of the number of hash buckets for subsequences.
 BUCKET_BITS = 18
 
+#: Words whose kernel values are computed at a time; a word takes about 0.2 MB.
+KERNEL_ROWS = 200
+
 _SPELLED_OUT = re.compile(r"(?:(?<!\w)\w[^\w\n]+){3,}\w(?!\w)")
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 
@@ -73,8 +76,8 @@ def landmark_similarity(words: list[str], landmarks: list[str]) -> np.ndarray:
     table = np.zeros((len(used) + 1, len(landmarks)), dtype=np.float32)  # the last row is for all other buckets
     np.add.at(table, (place, owner), weight)
     out = np.zeros((len(words), len(landmarks)))
-    for start in range(0, len(words), 2000):
-        bucket, weight, owner = subsequences(words[start : start + 2000])
+    for start in range(0, len(words), KERNEL_ROWS):
+        bucket, weight, owner = subsequences(words[start : start + KERNEL_ROWS])
         at = np.searchsorted(used, bucket)
         at[at == len(used)] = 0
         hit = np.flatnonzero(used[at] == bucket)
