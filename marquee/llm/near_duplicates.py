@@ -13,12 +13,12 @@ both. No link is lost by this, and equal sets are treated as one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -191,23 +191,24 @@ def _stars(keyed: DataFrame) -> DataFrame:
     return keyed.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(run, schema).distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
-    """The pairs (a, b) of sets that are similar, by their counts first and then by their hashes."""
-    grams = sets.select("set_id", "grams")
-    wide = pairs.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
+def _overlap_may_suffice(p: np.ndarray, q: np.ndarray, similar: Similarity) -> bool:
+    width = min(len(p), len(q))
+    return bool(similar.holds(int(np.minimum(_coarser(p, width), _coarser(q, width)).sum()), int(p.sum()), int(q.sum())))
+
+
+def _overlap_suffices(a: np.ndarray, b: np.ndarray, similar: Similarity) -> bool:
+    return bool(similar.holds(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)))
+
+
+def _where_both(pairs: DataFrame, sets: DataFrame, column: str, dtype: str, test: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
+    """The pairs (a, b) of sets whose values of a binary column pass a test."""
+    values = sets.select("set_id", column)
+    wide = pairs.join(values.toDF("a", "value_a"), "a").join(values.toDF("b", "value_b"), "b")
 
     def make():
         def apply(batch):
-            kept = []
-            for a, b in zip(batch.column("grams_a"), batch.column("grams_b")):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                p, q = group_counts(a), group_counts(b)
-                width = min(len(p), len(q))
-                bound = np.minimum(_coarser(p, width), _coarser(q, width)).sum()
-                kept.append(
-                    bool(similar.holds(int(bound), len(a), len(b)))
-                    and bool(similar.holds(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)))
-                )
+            both = zip(batch.column("value_a"), batch.column("value_b"))
+            kept = [test(*(np.frombuffer(x.as_buffer(), dtype) for x in pair)) for pair in both]
             return {"a": batch.column("a"), "b": batch.column("b"), "kept": kept}
 
         return apply
@@ -215,26 +216,37 @@ def _verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFra
     return map_columns(wide, make, "a bigint, b bigint, kept boolean").where("kept").select("a", "b")
 
 
-def _links_across(members: DataFrame, similar: Similarity) -> DataFrame:
+def _links_across(members: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
     """Links (a, b) within the stars between sets that no link connects yet.
 
-    ``members`` has hub, set_id, component, the hub's component and the hashes.
+    ``members`` has hub, set_id, component and the hub's component; the hubs
+    themselves are no members, since each was compared with all of its star.
     Only sets outside the hub's component ask; the others are only found. Of the
     pairs that the R-tree leaves over, those are compared whose sets are still
     apart, so a star gives fewer links than it has sets, however many are similar.
+    Stars are cut into blocks, both those who ask and those who are found, and
+    the hashes are fetched last, for the sets of stars that need a search.
     """
-    size = members.groupBy("hub").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    cuts = F.ceil(F.col("n") / TREE_ROWS)
-    rows = members.join(size.select("hub", cuts.alias("cuts")), "hub")
-    names = ["hub", "cut", "set_id", "component", "grams", "asks"]
-    held = rows.withColumn("cut", F.pmod(F.xxhash64("set_id"), "cuts")).withColumn("asks", F.lit(False))
-    asking = rows.where("component <> hub_component and cuts > 1").withColumn("cut", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("cuts") - 1)))
+    asks = F.expr("component <> hub_component")
+    size = members.groupBy("hub").agg(
+        F.ceil(F.count(F.lit(1)) / TREE_ROWS).alias("cuts"), F.ceil(F.count_if(asks) / TREE_ROWS).alias("parts"), F.min("component").alias("x"), F.max("component").alias("y")
+    )
+    rows = members.join(size.where("x <> y").select("hub", "cuts", "parts"), "hub")
+    names = ["hub", "cut", "part", "set_id", "component", "asks", "held"]
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("set_id"), blocks)
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))
+
     # In a star of one block, those who ask are held as well; they are marked instead of copied.
-    held = held.withColumn("asks", F.expr("component <> hub_component and cuts = 1")).select(*names, F.lit(True).alias("held"))
-    asking = asking.withColumn("asks", F.lit(True)).select(*names, F.lit(False).alias("held"))
+    held = rows.withColumn("cut", own("cuts")).withColumn("part", every("parts")).withColumn("asks", asks & (F.col("cuts") == 1))
+    asking = rows.where(asks & (F.col("cuts") > 1)).withColumn("part", own("parts")).withColumn("cut", every("cuts")).withColumn("asks", F.lit(True))
+    placed = held.withColumn("held", F.lit(True)).select(names).unionByName(asking.withColumn("held", F.lit(False)).select(names))
 
     def search(group: pa.Table) -> pa.Table:
-        sets, label, asks, held = (np.asarray(group.column(c)) for c in ("set_id", "component", "asks", "held"))
+        ids, label, asks, held = (np.asarray(group.column(c)) for c in ("set_id", "component", "asks", "held"))
         grams = [np.frombuffer(g, np.uint64) for g in group.column("grams").to_pylist()]
         points = [group_counts(g) for g in grams]
         width = min(map(len, points))
@@ -248,12 +260,12 @@ def _links_across(members: DataFrame, similar: Similarity) -> DataFrame:
             present[codes[i]] = True
             for j in held[tree.search(points[i])]:
                 if label[i] != label[j] and similar.holds(int(np.count_nonzero(present[codes[j]])), len(codes[i]), len(codes[j])):
-                    links.append((int(sets[i]), int(sets[j])))
+                    links.append((int(ids[i]), int(ids[j])))
                     label[label == label[j]] = label[i]
             present[codes[i]] = False
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return held.unionByName(asking).groupBy("hub", "cut").applyInArrow(search, "a bigint, b bigint")
+    return placed.join(sets.select("set_id", "grams"), "set_id").groupBy("hub", "cut", "part").applyInArrow(search, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -286,14 +298,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         def apply(batch):
             grams = [shingles(t.as_py()) for t in batch.column("text")]
             right = [len(g) > 0 and _set_id(g) == s for g, s in zip(grams, batch.column("set_id").to_pylist())]
-            return {"set_id": batch.column("set_id"), "right": right, "grams": [g.tobytes() for g in grams]}
+            return {"set_id": batch.column("set_id"), "right": right, "grams": [g.tobytes() for g in grams], "point": [group_counts(g).tobytes() for g in grams]}
 
         return apply
 
-    sets = map_columns(texts.join(first, "id"), make, "set_id bigint, right boolean, grams binary")
+    sets = map_columns(texts.join(first, "id"), make, "set_id bigint, right boolean, grams binary, point binary")
     sets = saved(sets.where("right").dropDuplicates(["set_id"]), "sets")
 
-    links = saved(_verified(stars.select(F.col("hub").alias("a"), F.col("set_id").alias("b")), sets, similar), "links")
+    # Points are far smaller than sets and rule out most pairs; only for the others are the hashes moved.
+    pairs = stars.select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
+    close = saved(_where_both(pairs, sets, "point", "<u4", lambda p, q: _overlap_may_suffice(p, q, similar)), "close")
+    compared = sets.join(close.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi")
+    links = saved(_where_both(close, compared, "grams", "<u8", lambda a, b: _overlap_suffices(a, b, similar)), "links")
     joined = connected_components(links)
 
     def component(df: DataFrame, node: str, name: str) -> DataFrame:
@@ -301,9 +317,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         found = df.join(joined.toDF(node, "_component"), node, "left")
         return found.withColumn(name, F.coalesce("_component", node)).drop("_component")
 
-    everyone = stars.unionByName(stars.select("hub", F.col("hub").alias("set_id")).distinct())
-    members = component(component(everyone, "set_id", "component"), "hub", "hub_component").join(sets.select("set_id", "grams"), "set_id")
-    joined = connected_components(links.unionByName(_links_across(members, similar)))
+    members = component(component(stars, "set_id", "component"), "hub", "hub_component")
+    joined = connected_components(links.unionByName(_links_across(members, sets, similar)))
 
     ids = component(profiles.where("id is not null and set_id is not null").groupBy("set_id").agg(F.min("id").alias("least")), "set_id", "component")
     least = ids.join(joined.select(F.col("component")).distinct(), "component").groupBy("component").agg(F.min("least").alias("over_all"))
