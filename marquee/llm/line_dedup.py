@@ -17,18 +17,26 @@ def _line_key(line: Column) -> Column:
 def line_spread(docs: DataFrame, text_col: str = "text", site_col: str = "source", min_sites: int = 10, margin: float = 0.2) -> DataFrame:
     """Lines carried by at least ``min_sites`` distinct sites: ``line_hash``, ``sites``, ``exact``.
 
+    Each distinct text speaks for one of the sites that carry it, so copies of
+    a whole text never turn its lines into boilerplate. The site is picked by
+    hash, so that texts with the same sites speak for different ones.
+
     A HyperLogLog sketch of the sites is kept per line and merged by
     aggregation. Lines whose estimate lies within ``margin`` of the threshold
     are counted exactly, so the estimate never decides a close case.
     Rows without a site, and blank lines, do not count.
     """
     lines = docs.where(F.col(site_col).isNotNull()).select(
-        F.col(site_col).cast("string").alias("site"), F.explode(F.split(F.col(text_col), "\n")).alias("line")
+        F.xxhash64(F.col(site_col).cast("string")).alias("site"), F.xxhash64(text_col).alias("body"), F.explode(F.split(F.col(text_col), "\n")).alias("line")
     )
-    lines = lines.where(F.trim("line") != "").select(_line_key(F.col("line")).alias("line_hash"), "site")
-    # A line on one site only has equal extremes; this drops most lines before any sketch is made.
-    shared = lines.groupBy("line_hash").agg(F.min(F.xxhash64("site")).alias("a"), F.max(F.xxhash64("site")).alias("b")).where("a <> b")
+    lines = lines.where(F.trim("line") != "").select(_line_key(F.col("line")).alias("line_hash"), "body", "site")
+    # A line on one site or in one text only has equal extremes; this drops most lines before any sketch is made.
+    extremes = [f(c).alias(f"{f.__name__}_{c}") for c in ("site", "body") for f in (F.min, F.max)]
+    shared = lines.groupBy("line_hash").agg(*extremes).where("min_site <> max_site AND min_body <> max_body")
     lines = lines.join(shared.select("line_hash"), "line_hash", "left_semi")
+    # All copies of a text hold the same lines, so every line of a text gets the same site.
+    nearest = F.min(F.col("site").bitwiseXOR(F.col("body")))
+    lines = lines.groupBy("line_hash", "body").agg(nearest.alias("nearest")).select("line_hash", F.col("nearest").bitwiseXOR(F.col("body")).alias("site"))
     estimates = lines.groupBy("line_hash").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites")
     )

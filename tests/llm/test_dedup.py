@@ -47,3 +47,12 @@ def test_boilerplate_lines_go(spark):
 def test_close_lines_are_counted_exactly(spark):
     spread = {(r.sites, r.exact) for r in line_spread(_pages(spark), min_sites=12).collect()}
     assert spread == {(12, True)}
+
+
+def test_copied_texts_keep_their_lines(spark):
+    rows = [(i, "a story\ntold in full", f"site{i}") for i in range(20)]
+    rows += [(100 + 20 * t + i, f"tale {t}\nsubscribe now", f"site{i}") for t in range(60) for i in range(20)]  # all texts on all sites
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    texts = {r.doc_id: r.text for r in remove_boilerplate_lines(docs).collect()}
+    assert len(texts) == len(rows) and {texts[i] for i in range(20)} == {"a story\ntold in full"}
+    assert all(texts[100 + 20 * t + i] == f"tale {t}" for t in range(60) for i in range(20))
