@@ -22,6 +22,8 @@ from marquee.functions import (
     parse_date,
     strip_blanks,
 )
+from marquee.operators.detections import count_detections
+from marquee.operators.faces import face_detector
 from marquee.operators.linkage import link_records
 from marquee.operators.ranking import keep_first, keep_last, row_number_by
 from marquee.plans.common import (
@@ -490,28 +492,20 @@ def poster_asset_keys(spark: SparkSession, root: str) -> DataFrame:
     return assets.join(best, ["asset_key"], "left").select("path", "asset_key", "readable", "record_id")
 
 
-def poster_face_counts(spark: SparkSession, root: str, detector_factory=None, scales=(1, 3)) -> DataFrame:
-    """Faces per poster (largest count over two scales), joined back to the detail record of its title.
+def poster_face_counts(spark: SparkSession, root: str, detector_factory=face_detector, scales=(1, 3)) -> DataFrame:
+    """Faces per poster picture (largest count over two scales), joined back to the latest detail record of its title.
 
     ``detector_factory`` builds a detector once per task (see
-    :func:`marquee.operators.detections.count_detections`). Files that are
-    empty or not JPEG streams count as unreadable and get a null count; with
-    no detector every count is null while the scan, the readability check and
-    the join back still run.
+    :func:`marquee.operators.detections.count_detections`). Pictures that it
+    cannot read, such as empty or cut files, get a null count.
     """
-    from marquee.operators.detections import count_detections, looks_like_jpeg
-
-    keys = poster_asset_keys(spark, root).select("path", "asset_key", "record_id")
-    posters = table(spark, root, "poster_files").select("path", "content", looks_like_jpeg("content").alias("readable"))
-    if detector_factory is None:
-        faces = posters.select("path", "readable", F.lit(None).cast("int").alias("faces"))
-    else:
-        counted = count_detections(posters.filter("readable"), "path", "content", detector_factory, scales, "faces")
-        faces = posters.select("path", "readable").join(counted, ["path"], "left")
-    details = table(spark, root, "film_details").select("record_id", "movie_id")
-    return keys.join(faces, ["path"], "inner").join(details, ["record_id"], "left").select(
-        "path", "asset_key", "record_id", "movie_id", "readable", "faces"
-    )
+    from marquee.sources.tables import asset_file_key
+
+    counted = count_detections(table(spark, root, "poster_images"), "path", "content", detector_factory, scales, "faces")
+    faces = counted.select("path", asset_file_key("path", ".png").alias("asset_key"), F.col("faces").isNotNull().alias("readable"), "faces")
+    titles = table(spark, root, "film_details").select(asset_key(strip_blanks("movie")).alias("asset_key"), "fetched_at", "record_id", "movie_id")
+    latest = keep_last(titles, ["asset_key"], ["fetched_at", "record_id"])
+    return faces.join(latest, ["asset_key"], "left").select("path", "asset_key", "record_id", "movie_id", "readable", "faces")
 
 
 POSTER_ASSET_KEYS_SQL = r"""
