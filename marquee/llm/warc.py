@@ -23,7 +23,17 @@ VERSION = "WARC/1.1"
 #: Headers of the source record that derived records keep, beside the reference to it.
 KEPT_HEADERS = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address")
 
-_DROPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
+#: A head may lack its end tag. It ends, as in a browser, at the first text or element that cannot stand in it.
+_HEAD = r"""<head\b[^>]*>(?:
+    \s+
+    | <!--.*?(?:-->|(?=</head\s*>))
+    | <(?P<raw>script|style|template|noscript|noframes)\b[^>]*>.*?(?:</(?P=raw)\s*>|(?=</head\s*>))
+    | <title\b[^>]*>(?:(?:(?!</?head\b|<body\b|<title\b).)*?</title\s*>|[^<]*)
+    | <(?:meta|link|base|basefont|bgsound|html|head)\b[^>]*>
+    | <[!?][^>]*>
+    | </(?!(?:head|body|html|br)\b)[a-z][^>]*>
+)*"""
+_DROPPED = re.compile(rf"<!--.*?(?:-->|\Z)|{_HEAD}|<(?P<kind>script|style|template|noscript)\b[^>]*>.*?(?:</(?P=kind)\s*>|\Z)", re.DOTALL | re.IGNORECASE | re.VERBOSE)
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
 _BLOCK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|main|aside|pre|blockquote|hr|title|form|dd|dt)\b[^>]*>", re.IGNORECASE)
 _TAG = re.compile(r"</?[a-zA-Z][^>]*>|<![^>]*>")

@@ -49,3 +49,13 @@ def test_derived_records_refer_to_their_source(spark):
 
 def test_plain_text_of_broken_markup():
     assert plain_text("a<!-- b") == "a" and plain_text("") == "" and plain_text("1 < 2 &nbsp; x<script>never closed") == "1 < 2 x"
+
+
+def test_plain_text_without_the_end_of_the_head():
+    head = "<html><head lang=en>\n<meta charset=utf-8><title>T &lt; <b></title><!-- <p>no</p> --><script>'<p>no</p>'</script><link href=x>"
+    for body in ("<body class=a><p>One</p>two", "<p>One</p>two", "One<br>two", "<header>One</header><style>p {}</style>two", "</head><body>One<p>two"):
+        assert plain_text(head + body) == "One\ntwo"
+    assert plain_text("<head><title>never closed<body>One<p>two") == "One\ntwo"
+    assert plain_text("<head><script>never closed</head><body>One<script>x</script><p>two") == "One\ntwo"
+    assert plain_text("<head><p>One<pre>&lt;head></head>two") == "One\n<head>two"
+    assert plain_text(head) == ""
