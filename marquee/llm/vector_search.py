@@ -3,7 +3,8 @@
 Unit vectors are rotated pseudo-randomly (three rounds of random signs and a
 fast Hadamard transform) and hashed to the nearest signed axis. Several tables
 with rotations of their own, each probed at a query's nearest axes, collect the
-candidates, which are ranked by their exact inner products.
+candidates, which are ranked by their exact inner products. Queries for which
+they collect too few are compared with every vector.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import map_columns
+from marquee.sources.tables import write_table
 
 #: Vectors per bucket that the number of buckets aims at.
 BUCKET_ROWS = 400
@@ -81,6 +84,39 @@ def _rank(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, points: np.
     return tuple(np.concatenate(c) if c else np.zeros(0) for c in out)
 
 
+def _pairs(columns: tuple | list) -> pa.Table:
+    return pa.table({"query_id": columns[0].astype("i8"), "id": columns[1].astype("i8"), "score": columns[2].astype("f8")})
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of the found pairs for every query, with their ``rank``."""
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    ranked = pairs.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+
+
+def _compare_all(points: DataFrame, n_points: int, asked: DataFrame, n_asked: int, k: int) -> DataFrame:
+    """Pairs that hold the ``k`` best vectors of every query, from blocks of vectors that each meet all blocks of queries."""
+    blocks, parts = (max(1, -(-n // BLOCK_ROWS)) for n in (n_points, n_asked))
+
+    def dealt(n: int):
+        return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+
+    def everywhere(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    mine = points.select(dealt(blocks).alias("block"), everywhere(parts).alias("part"), "id", "v", F.lit(False).alias("asks"))
+    theirs = asked.select(everywhere(blocks).alias("block"), dealt(parts).alias("part"), "id", "v", F.lit(True).alias("asks"))
+
+    def search(group: pa.Table) -> pa.Table:
+        ids, asks = (np.asarray(group.column(c)) for c in ("id", "asks"))
+        data = np.asarray(pc.list_flatten(group.column("v"))).reshape(len(ids), -1)
+        repeats = np.unique(ids[~asks], return_counts=True)[1].max(initial=1)  # rows of one id must not crowd out others
+        return _pairs(_rank(ids[~asks], data[~asks], ids[asks], data[asks], int(min(k * repeats, (~asks).sum()))))
+
+    return mine.unionByName(theirs).groupBy("block", "part").applyInArrow(search, "query_id bigint, id bigint, score double")
+
+
 def nearest_vectors(
     vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 16, probes: int = 12, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
@@ -93,6 +129,10 @@ def nearest_vectors(
     ``score``; ties go to the smaller id. More ``tables`` and ``probes`` find
     more of the true neighbours. Large buckets are cut into blocks that are
     ranked separately, so copies of one vector never meet in one task.
+
+    Every query gets ``k`` rows, or all other vectors if there are fewer. What
+    hashing finds is written to the session's shared work folder; queries with
+    less than ``k`` rows there get their exact neighbours instead.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -157,9 +197,13 @@ def nearest_vectors(
             first = np.flatnonzero(np.diff(columns[0], prepend=np.nan) != 0)
             place = np.arange(len(order)) - np.repeat(first, np.diff(first, append=len(order)))
             columns = [c[place < k] for c in columns]
-        return pa.table({"query_id": columns[0].astype("i8"), "id": columns[1].astype("i8"), "score": columns[2].astype("f8")})
+        return _pairs(columns)
 
     found = both.groupBy("tab", "block", "cut").applyInArrow(search, "query_id bigint, id bigint, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = found.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+    result = vectors.sparkSession.read.parquet(write_table(_ranked(found, k), "vector_search", "found"))
+    full = result.where(F.col("rank") == k).select("query_id")
+    short = asked.join(full, F.col("id") == F.col("query_id"), "left_anti")
+    if n_short := short.count():
+        exact = _ranked(_compare_all(points, facts.n, short, n_short, k), k)
+        result = result.join(full, "query_id", "left_semi").unionByName(exact)
+    return result.withColumnRenamed("id", id_col)

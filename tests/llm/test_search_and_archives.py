@@ -30,6 +30,27 @@ def test_vector_search(spark):
     assert nearest_vectors(vectors.limit(0), vectors).count() == 0
 
 
+def test_every_query_gets_all_its_neighbours(spark):
+    rng = np.random.default_rng(1)
+    few = rng.normal(size=(15, 16))
+    tight = rng.normal(size=16) + 0.01 * rng.normal(size=(2000, 16))
+    stray = np.vstack([-tight[:10], rng.normal(size=(30, 16))])
+    for points, asked, first in ((few, few, 0), (tight, stray, 10_000)):
+        vectors, queries = (
+            spark.createDataFrame([(i + n, v.tolist()) for i, v in enumerate(x)] * 2, "vec_id long, embedding array<double>") for x, n in ((points, 0), (asked, first))
+        )
+        found: dict = {}
+        for r in nearest_vectors(vectors, queries).collect():
+            found.setdefault(r.query_id - first, {})[r["rank"]] = r.vec_id
+        assert set(found) == set(range(len(asked)))
+        for q, got in found.items():
+            scores = points @ asked[q]
+            best = [i for i in np.argsort(-scores, kind="stable").tolist() if i != q + first][:20]
+            assert sorted(got) == list(range(1, len(best) + 1))
+            if first == 0 or q < 10:  # opposite to the cluster, where hashing finds nothing
+                assert [got[n] for n in sorted(got)] == best
+
+
 PAGE = "<html><head><title>A &amp; B</title><script>var x='<p>no</p>'</script></head><body><p>One  <b>two</b><br>3 &lt; 4<a href='/x'>link</a></body>"
 
 
