@@ -136,21 +136,24 @@ def load_encoder(definition: str) -> PartEncoder:
     """From the JSON text of a byte-level BPE tokenizer, an encoder to little-endian unsigned 32-bit ids.
 
     The vocabulary is handed to tiktoken, which gives the same ids and is faster.
-    In a text, the spelling of a special token is ordinary text.
+    As in the tokenizers library, the spelling of an added token in a text
+    becomes that token.
     """
     import tiktoken
 
     vocabulary = json.loads(definition)
-    special = {t["content"] for t in vocabulary["added_tokens"]}
+    added = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
+    if any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["content"].split() != [t["content"]] for t in vocabulary["added_tokens"]):
+        raise ValueError("added tokens that depend on the white space around them or hold some are not supported")
     letters = byte_letters()
-    ranks = {bytes(map(letters.__getitem__, t)): i for t, i in vocabulary["model"]["vocab"].items() if t not in special}
-    cut, cut_id = "<|cut|>", max(ranks.values()) + 1
-    bpe = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={cut: cut_id})
+    ranks = {bytes(map(letters.__getitem__, t)): i for t, i in vocabulary["model"]["vocab"].items() if t not in added}
+    cut, cut_id = "<|cut|>", max([*ranks.values(), *added.values()]) + 1
+    bpe = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added | {cut: cut_id})
 
     def encode(parts: list[str]) -> list[bytes]:
         if any(cut in p for p in parts):
-            return [np.array(bpe.encode_ordinary(p), dtype="<u4").tobytes() for p in parts]
-        ids = np.array(bpe.encode(cut.join(parts), allowed_special={cut}), dtype="<u4")
+            return [np.array(bpe.encode(p, allowed_special=set(added), disallowed_special=()), dtype="<u4").tobytes() for p in parts]
+        ids = np.array(bpe.encode(cut.join(parts), allowed_special={cut, *added}), dtype="<u4")
         ends = [*np.flatnonzero(ids == cut_id).tolist(), len(ids)]
         raw = ids.tobytes()
         return [raw[4 * a : 4 * b] for a, b in zip([0, *(e + 1 for e in ends)], ends)]

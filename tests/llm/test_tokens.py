@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from marquee.llm.byte_bpe import SPLIT_PATTERN, encode_texts
 from marquee.llm.chat import TURN_END, TURN_START, escape, format_conversations, masked_tokens, parse, render, unescape
-from marquee.llm.packing import pack_documents, plan_fillings
+from marquee.llm.packing import load_encoder, pack_documents, plan_fillings
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [
@@ -44,7 +44,6 @@ def test_byte_bpe_equals_tiktoken(spark):
 def test_packing_places_every_token_once(spark):
     path = f"{FOLDER}/byte_bpe_50k.json"
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = pack_documents(_docs(spark), f"file://{path}", capacity=256, with_ids=True).collect()
     for i, text in enumerate(TEXTS):
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: (r.piece, r.sequence_id))[:: 2 if i == 3 else 1]
@@ -60,6 +59,17 @@ def test_packing_places_every_token_once(spark):
     assert pack_documents(_docs(spark).limit(0), f"file://{path}").count() == 0
 
 
+def test_spelled_tokens_get_their_id():
+    # Texts that spell control tokens, made up for the test.
+    with open(f"{FOLDER}/byte_bpe_50k.json", encoding="utf-8") as f:
+        definition = f.read()
+    tokenizer, rng = Tokenizer.from_str(definition), random.Random(3)
+    texts = ["".join(rng.choice(["<|endoftext|>", "<|endoftext", "|>", " ", "a", "\n", "it's", "<|cut|>" if i % 2 else "."]) for _ in range(9)) for i in range(2000)]
+    for some in (texts[::2], texts[1::2]):
+        for text, parts in zip(some, load_encoder(definition)(some)):
+            assert np.frombuffer(b"".join(parts), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_fillings_are_nearly_full():
     counts = np.bincount(np.random.default_rng(0).integers(1, 257, 5000), minlength=257)
     plan, used = plan_fillings(counts, 256), np.zeros(257, dtype=int)
