@@ -3,10 +3,12 @@
 Bin packing depends only on how many pieces there are of each length, and that
 histogram has no more entries than the capacity, whatever the size of the
 corpus. The configuration linear program over it (choose how often to use each
-way of filling a sequence, so that all pieces are covered) is solved by
-multiplicative weights: lengths that lag behind gain price, and a knapsack over
-the prices finds the best filling. Multiplicities are rounded down as they are
-set, and what is left is priced again until nothing remains.
+way of filling a sequence, so that all pieces are covered) is solved
+approximately by multiplicative weights: lengths that lag behind gain price, a
+knapsack over the prices finds the best fillings, and each is used for a small
+share of its pieces before prices change. The fractional multiplicities are
+rounded down, and what is left is placed by whole fillings, priced in the same
+way, until nothing remains.
 """
 
 from __future__ import annotations
@@ -40,6 +42,12 @@ TOLERANCE = 0.002
 #: So many fillings are used before lengths are priced anew.
 FILLINGS_PER_ROUND = 64
 
+#: Share of a length's pieces that the linear program places at most before lengths are priced anew.
+STEP = 0.05
+
+#: The linear program ends when this share of all tokens is left, or after so many rounds of pricing.
+LEAST_LEFT, MOST_ROUNDS = 0.002, 1000
+
 
 class Knapsack:
     """Fillings of highest total price for every room up to the capacity; ``prices[l]`` is -inf where ``l`` can't be used."""
@@ -78,26 +86,48 @@ def _fit(lengths: list[int], left: np.ndarray, capacity: int) -> list[int]:
     return [n for n, k in sorted(used.items(), reverse=True) for _ in range(k)]
 
 
-def plan_fillings(counts: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
-    """Fillings that use every piece exactly once, each with its number of sequences.
+def _priced(left: np.ndarray, total: np.ndarray, capacity: int) -> tuple[Knapsack, list[int]]:
+    """The knapsack over the present prices, and the lengths that start a filling within ``TOLERANCE`` of the best."""
+    size = np.arange(capacity + 1) / capacity
+    prices = np.where(left > 0, size * np.exp(PRICE_RATE * (left / total + size)), -np.inf)
+    sack = Knapsack(prices, capacity)
+    firsts = np.flatnonzero(prices + sack.value[::-1] >= sack.value[capacity] * (1 - TOLERANCE))[::-1]
+    return sack, firsts[:FILLINGS_PER_ROUND].tolist()
+
+
+def fractional_fillings(counts: np.ndarray, capacity: int) -> dict[tuple[int, ...], float]:
+    """Fillings with fractional multiplicities that together use nearly all pieces, and none twice."""
+    left, total, found = counts.astype(float), np.maximum(counts, 1), Counter()
+    tokens = np.arange(capacity + 1)
+    for _ in range(MOST_ROUNDS):
+        if left @ tokens <= LEAST_LEFT * (counts @ tokens):
+            break
+        sack, firsts = _priced(left, total, capacity)
+        before, least = left.copy(), np.maximum(0, left - STEP * total)
+        for n in firsts:
+            lengths = (n, *sack.filling(capacity - n))
+            used = Counter(lengths)
+            if (times := min((left[n] - least[n]) / k for n, k in used.items())) > 0:
+                for n, k in used.items():
+                    left[n] -= k * times
+                found[tuple(sorted(lengths, reverse=True))] += times
+        left[left < 1e-9 * total] = 0
+        if (left == before).all():
+            break
+    return found
 
-    ``counts[l]`` is the number of pieces of length ``l``, 1 to ``capacity``.
-    One pricing round gives a filling for every length as its first piece; those
-    within ``TOLERANCE`` of the best price are used. Each filling uses up a
-    length but for fewer pieces than it holds of it, so the rounds are bounded
-    by the capacity and not by the counts.
+
+def _whole_fillings(left: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
+    """Fillings that use every piece, each as often as its pieces allow.
+
+    Each filling uses up a length but for fewer pieces than it holds of it, so
+    the rounds are bounded by the capacity and not by the counts.
     """
-    left = counts.astype(np.int64).copy()
-    plan = [(int(left[capacity]), [capacity])] if left[capacity] else []
-    left[capacity] = left[0] = 0
-    total = np.maximum(left, 1)
-    size = np.arange(capacity + 1) / capacity
+    left, total, plan = left.copy(), np.maximum(left, 1), []
     while left.any():
-        prices = np.where(left > 0, size * np.exp(PRICE_RATE * (left / total + size)), -np.inf)
-        sack = Knapsack(prices, capacity)
+        sack, firsts = _priced(left, total, capacity)
         best = _fit(sack.filling(capacity), left, capacity)
-        firsts = np.flatnonzero(prices + sack.value[::-1] >= sack.value[capacity] * (1 - TOLERANCE))[::-1]
-        for lengths in [best, *([n, *sack.filling(capacity - n)] for n in firsts[:FILLINGS_PER_ROUND].tolist())]:
+        for lengths in [best, *([n, *sack.filling(capacity - n)] for n in firsts)]:
             used = Counter(lengths)
             if times := int(min(left[n] // k for n, k in used.items())):
                 for n, k in used.items():
@@ -106,6 +136,27 @@ def plan_fillings(counts: np.ndarray, capacity: int) -> list[tuple[int, list[int
     return plan
 
 
+def plan_fillings(counts: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
+    """Fillings that use every piece exactly once, each with its number of sequences.
+
+    ``counts[l]`` is the number of pieces of length ``l``, 1 to ``capacity``.
+    The linear program is solved only if plain whole fillings need more
+    sequences than the tokens fill. With few pieces, rounding can cost more than
+    it gains; the plan of fewer sequences is taken.
+    """
+    left = counts.astype(np.int64).copy()
+    full = [(int(left[capacity]), [capacity])] if left[capacity] else []
+    left[capacity] = left[0] = 0
+    plan = _whole_fillings(left, capacity)
+    if sum(times for times, _ in plan) > -(-int(left @ np.arange(capacity + 1)) // capacity):
+        rounded = [(int(times), list(lengths)) for lengths, times in fractional_fillings(left, capacity).items() if times >= 1]
+        rest = left.copy()
+        for times, lengths in rounded:
+            np.subtract.at(rest, lengths, times)
+        plan = min(plan, rounded + _whole_fillings(rest, capacity), key=lambda p: sum(times for times, _ in p))
+    return full + plan
+
+
 def _places(plan: list[tuple[int, list[int]]]) -> list[tuple[int, int, int, int, int]]:
     """For runs of pieces of one length in order of rank: length, first rank, end rank, first sequence, offset."""
     seen: dict[int, int] = {}

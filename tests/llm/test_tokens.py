@@ -81,6 +81,17 @@ def test_fillings_are_nearly_full():
     assert sum(times for times, _ in plan) <= 1.01 * least + 1
 
 
+def test_mixes_that_fit_perfectly_need_few_more_sequences():
+    rng = np.random.default_rng(1)
+    two = rng.integers(128, 170, (5000, 2))
+    counts = np.bincount(np.column_stack([two, 512 - two.sum(axis=1)]).ravel(), minlength=513)
+    plan, used = plan_fillings(counts, 512), np.zeros(513, dtype=int)
+    for times, lengths in plan:
+        assert sum(lengths) <= 512
+        np.add.at(used, lengths, times)
+    assert (used == counts).all() and sum(times for times, _ in plan) <= 1.02 * 5000
+
+
 def test_escaping_is_reversible():
     rng = random.Random(1)
     for _ in range(2000):
