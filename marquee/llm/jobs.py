@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import byte_bpe, exact_dedup, language, line_dedup, near_duplicates, packing, toxicity, vector_search
+from marquee.llm import byte_bpe, collocations, exact_dedup, fill_middle, language, line_dedup, near_duplicates, packing, toxicity, vector_search
 from marquee.sources.tables import read_table
 
 
@@ -68,3 +68,13 @@ def neighbours_of_sample(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word n-grams with another of the group."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"), width=4, percent=85)
+
+
+def rearranged_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document rearranged for fill-in-the-middle training, and of the text restored from that."""
+    return fill_middle.fill_in_middle_digests(read_table(spark, root, "documents"))
+
+
+def phrases_of_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most, among those that occur 30 times or more."""
+    return collocations.collocations(read_table(spark, root, "documents"))
