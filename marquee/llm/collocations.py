@@ -9,6 +9,7 @@ the same scans and every count is exact.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -125,7 +126,7 @@ def _scan(shard: DataFrame, since: np.ndarray, scan: int, cycle: int) -> DataFra
     A phrase starts when both subphrases are, and goes on for ``cycle`` scans.
     Phrases that start because of another one in the slot are counted in vain.
     """
-    shared = shard.sparkSession.sparkContext.broadcast(since)
+    shared = shard.sparkSession.sparkContext.broadcast(zlib.compress(since.tobytes(), 1))
     schema = "phrase bigint, start int, n bigint"
     arrow = to_arrow_schema(StructType.fromDDL(schema))
     mask = np.uint64(len(since) - 1)
@@ -135,7 +136,7 @@ def _scan(shard: DataFrame, since: np.ndarray, scan: int, cycle: int) -> DataFra
         return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.concatenate(starts)[first].astype(np.int32)), pa.array(n)], schema=arrow)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        since, gathered, starts, waiting = shared.value, [], [], 0
+        since, gathered, starts, waiting = np.frombuffer(zlib.decompress(shared.value), np.uint8), [], [], 0
         for phrases in _phrases(batches):
             reached = None
             for size, found in enumerate(phrases.hashes):
@@ -156,12 +157,12 @@ def _scan(shard: DataFrame, since: np.ndarray, scan: int, cycle: int) -> DataFra
 
 def _name(texts: DataFrame, often: np.ndarray) -> DataFrame:
     """Hash, language and words of the phrases in the map, and rows without a hash that hold numbers of words."""
-    shared = texts.sparkSession.sparkContext.broadcast(often)
+    shared = texts.sparkSession.sparkContext.broadcast(zlib.compress(often.tobytes(), 1))
     schema = "phrase bigint, lang string, words string, n bigint"
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, named = shared.value, np.zeros(0, np.uint64)
+        often, named = np.frombuffer(zlib.decompress(shared.value), np.uint8), np.zeros(0, np.uint64)
         for phrases in _phrases(batches):
             ends = np.cumsum([n for _, n in phrases.lengths])
             totals: Counter = Counter()

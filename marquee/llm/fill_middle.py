@@ -16,6 +16,7 @@ import numpy as np
 import xxhash
 from pyspark import RDD
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 PREFIX, MIDDLE, SUFFIX = MARKERS = ("<P>", "<M>", "<S>")
@@ -26,6 +27,9 @@ PIECE_UNITS = 16_384
 #: Code points that are looked at together while units are counted.
 SLICE_CHARS = 1 << 20
 
+#: Text that one task sorts, on average.
+PARTITION_BYTES = 24 << 20
+
 FACTS = "n long, form string, prefix_chars long, middle_chars long"
 
 
@@ -90,12 +94,8 @@ def _sorted_pieces(docs: DataFrame, id_col: str, text_col: str, **options) -> RD
             for place, piece in enumerate(pieces):
                 yield (key, place), piece
 
-    rows = docs.select(id_col, text_col).rdd
-    return rows.mapPartitionsWithIndex(cut).repartitionAndSortWithinPartitions(_partitions(docs, rows), _home)
-
-
-def _partitions(docs: DataFrame, rows: RDD) -> int:
-    return max(rows.getNumPartitions(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return docs.select(id_col, text_col).rdd.mapPartitionsWithIndex(cut).repartitionAndSortWithinPartitions(1 + size // PARTITION_BYTES, _home)
 
 
 def _texts(rows: Iterable[tuple]) -> Iterator[tuple[bytes, tuple, int, Iterator[tuple[int, str]]]]:
