@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -120,37 +121,36 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
 
 
 def _scan(shard: DataFrame, since: np.ndarray, scan: int, cycle: int) -> DataFrame:
-    """How often each phrase that is being counted in this scan occurs in the shard: ``phrase``, ``start``, ``n``.
+    """How often each phrase that is being counted in this scan occurs in the shard.
 
     ``since`` tells for each slot from which scan on its phrases are often seen.
     A phrase starts when both subphrases are, and goes on for ``cycle`` scans.
     Phrases that start because of another one in the slot are counted in vain.
     """
     shared = shard.sparkSession.sparkContext.broadcast(zlib.compress(since.tobytes(), 1))
-    schema = "phrase bigint, start int, n bigint"
+    schema = "phrase bigint, n bigint"
     arrow = to_arrow_schema(StructType.fromDDL(schema))
     mask = np.uint64(len(since) - 1)
 
-    def added(gathered: list[np.ndarray], starts: list[np.ndarray]) -> pa.RecordBatch:
-        found, first, n = np.unique(np.concatenate(gathered), return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.concatenate(starts)[first].astype(np.int32)), pa.array(n)], schema=arrow)
+    def added(gathered: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(gathered), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], schema=arrow)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        since, gathered, starts, waiting = np.frombuffer(zlib.decompress(shared.value), np.uint8), [], [], 0
+        since, gathered, waiting = np.frombuffer(zlib.decompress(shared.value), np.uint8), [], 0
         for phrases in _phrases(batches):
             reached = None
             for size, found in enumerate(phrases.hashes):
                 start = np.maximum(reached[:-1], reached[1:]) if size else np.zeros(len(found), np.uint8)
                 counted = (found != 0) & ~phrases.repeated[size:] & (start <= scan) & (scan < start.astype(int) + cycle)
                 gathered.append(found[counted])
-                starts.append(start[counted])
                 waiting += len(gathered[-1])
                 reached = np.where(found != 0, since[found & mask], _NEVER).astype(np.uint8)
             if waiting >= _GATHERED:
-                yield added(gathered, starts)
-                gathered, starts, waiting = [], [], 0
+                yield added(gathered)
+                gathered, waiting = [], 0
         if waiting:
-            yield added(gathered, starts)
+            yield added(gathered)
 
     return shard.mapInArrow(run, schema)
 
@@ -209,31 +209,31 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, shards: int = 3, text
     since = np.full(1 << SLOT_BITS, _NEVER, dtype=np.uint8)
     counts, scan, latest = None, 0, 0
     while scan < latest + shards:
-        found = _scan(texts.where(F.col("shard") == scan % shards).select("lang", "text"), since, scan, shards)
-        found = found.withColumn("reached", F.lit(None).cast("int"))
-        both = found if counts is None else counts.where(_counting(scan, shards)).unionByName(found)
-        summed = both.groupBy("phrase").agg(F.min("start").alias("start"), F.sum("n").alias("n"), F.min("reached").alias("reached"))
-        reached = F.coalesce("reached", F.when(F.col("n") >= min_count, F.lit(scan + 1)))
-        summed = summed.withColumn("reached", reached).where((F.col("n") >= min_count) | _counting(scan + 1, shards))
-        whole = None if counts is None else counts.where(~_counting(scan, shards))
-        counts = saved(summed if whole is None else summed.unionByName(whole), f"scan{scan}")
+        shard = texts.where(F.col("shard") == scan % shards).select("lang", "text")
+        found = _scan(shard, since, scan, shards).withColumn("first", F.lit(scan))
+        both = found if counts is None else counts.where(F.col("first") + shards > scan).unionByName(found)
+        summed = both.groupBy("phrase").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
+        if counts is not None:
+            summed = summed.unionByName(counts.where(F.col("first") + shards <= scan))
         scan += 1
-        new = np.unpackbits(slot_map(counts.where((F.col("reached") == scan) & (F.col("phrase").bitwiseAND(F.lit(3)) < LONGEST - 1)), "phrase", SLOT_BITS), bitorder="little")
-        fresh = new.astype(bool) & (since == _NEVER)
-        if fresh.any():
-            since[fresh], latest = scan, scan
-
-    named = saved(_name(texts.select("lang", "text"), slot_map(counts, "phrase", SLOT_BITS)).groupBy("phrase", "lang", "words").agg(F.sum("n").alias("n")), "names")
+        counts = saved(summed.where((F.col("n") >= min_count) | (F.col("first") + shards > scan)), f"scan{scan}")
+        often = counts.where((F.col("n") >= min_count) & (F.col("phrase").bitwiseAND(F.lit(3)) < LONGEST - 1))
+        new = np.unpackbits(slot_map(often, "phrase", SLOT_BITS), bitorder="little").astype(bool) & (since == _NEVER)
+        if new.any():
+            since[new], latest = scan, scan
+
+    # A small share of the texts names most phrases; only what it leaves over is looked for in the next.
+    part, unnamed, names = F.pmod(F.xxhash64("text", F.lit("name")), F.lit(32)), counts.select("phrase"), []
+    for first, last in ((0, 0), (1, 5), (6, 31)):
+        found = _name(texts.where(part.between(first, last)).select("lang", "text"), slot_map(unnamed, "phrase", SLOT_BITS))
+        names.append(saved(found.groupBy("phrase", "lang", "words").agg(F.sum("n").alias("n")), f"names{first}"))
+        unnamed = unnamed.join(names[-1], "phrase", "left_anti")
+    named = reduce(DataFrame.unionByName, names).groupBy("phrase", "lang", "words").agg(F.sum("n").alias("n"))
     phrases = named.where("phrase is not null").select("phrase", "lang", "words").join(counts.select("phrase", "n"), "phrase")
     size = (F.col("phrase").bitwiseAND(F.lit(3)) + 1).cast("int").alias("size")
     return phrases.select("lang", F.col("words").alias("phrase"), size, "n"), named.where("phrase is null").groupBy("lang").agg(F.sum("n").alias("n"))
 
 
-def _counting(scan: int, shards: int) -> Column:
-    """Whether a phrase is still being counted in a scan."""
-    return F.col("start") + shards > scan
-
-
 def collocations(docs: DataFrame, min_count: int = 30, top: int = 2000, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The ``top`` phrases of two to four words per language whose words belong together most.
 

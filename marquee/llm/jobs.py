@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import byte_bpe, collocations, exact_dedup, fill_middle, language, line_dedup, near_duplicates, packing, toxicity, vector_search
+from marquee.llm import byte_bpe, collocations, exact_dedup, fill_middle, language, line_dedup, near_duplicates, packing, repeated_spans, toxicity, vector_search
 from marquee.sources.tables import read_table
 
 
@@ -78,3 +78,9 @@ def rearranged_texts(spark: SparkSession, root: str) -> DataFrame:
 def phrases_of_languages(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most, among those that occur 30 times or more."""
     return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes or more that occur elsewhere too."""
+    found = repeated_spans.remove_repeated_spans(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
