@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
 
 
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
@@ -44,6 +45,23 @@ def map_columns(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dic
     return df.mapInArrow(run, schema)
 
 
+def text_column(text: Column, make: Callable[[], Callable[[list[str]], dict]], schema: str) -> Column:
+    """A struct column computed from a text column by a function of a list of texts, null as empty, that returns the fields by name.
+
+    Only the texts go to Python, about ``SLICE_CHARS`` bytes at a time; the
+    other columns of a row wait in Spark. ``make`` runs once in every task.
+    """
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        apply = make()
+        for texts in arrays:
+            found = [apply([t or "" for t in part.column(0).to_pylist()]) for part in text_slices(pa.record_batch([texts], ["text"]), "text")]
+            yield pa.StructArray.from_arrays([pa.concat_arrays([pa.array([], f.type), *(pa.array(x[f.name], f.type) for x in found)]) for f in arrow], fields=list(arrow))
+
+    return F.arrow_udf(run, schema)(text)
+
+
 class BoundedCache(dict):
     """A dict that computes missing values, and starts afresh once it holds ``limit`` entries."""
 

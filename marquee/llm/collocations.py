@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marquee.llm.batches import BoundedCache
 from marquee.llm.slots import in_slots, slot_map
 from marquee.session import new_output_dir
 from marquee.sources.tables import write_table
@@ -55,6 +54,7 @@ _STRETCH = 1 << 20
 _ENDS = b".,;:!?\n\v\f\r"
 _TO_STOP = bytes.maketrans(_ENDS, b"." * len(_ENDS))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_BYTES = np.random.default_rng(0).integers(1 << 63, size=256, dtype=np.uint64)
 
 
 def words_of(text: str) -> Iterator[list[bytes]]:
@@ -70,6 +70,18 @@ def words_of(text: str) -> Iterator[list[bytes]]:
         at = end
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A polynomial in 64 bits over the bytes of each word, 0 for ``.``."""
+    data = np.frombuffer(b" ".join([*words, b""]), np.uint8)
+    ends = np.flatnonzero(data == ord(" "))
+    begins = np.concatenate([[0], ends[:-1] + 1])
+    sizes = ends - begins + 1
+    powers = np.cumprod(np.full(sizes.max(), _MIX))
+    codes = np.add.reduceat(_BYTES[data] * powers[np.arange(len(data)) - np.repeat(begins, sizes)], begins)
+    codes[(sizes == 2) & (data[begins] == ord("."))] = 0
+    return codes
+
+
 @dataclass
 class Phrases:
     """The phrases of some texts: those of ``size`` words begin at the places where ``hashes[size - 1]`` is not 0.
@@ -87,12 +99,10 @@ class Phrases:
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
     """All phrases of the texts, some hundred thousand words at a time."""
-    known = BoundedCache(lambda word: 0 if word == b"." else xxhash.xxh3_64_intdigest(word))
     words, lengths, befores = [], [], []
 
     def hashed() -> Phrases:
-        known.trim()
-        codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        codes = word_hashes(words)
         sizes = np.array([n for _, n in lengths])
         seeds = {lang: xxhash.xxh3_64_intdigest(lang.encode()) for lang in {lang for lang, _ in lengths}}
         mixed, found = np.repeat(np.array([seeds[lang] for lang, _ in lengths], np.uint64), sizes), []

@@ -8,9 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from marquee.llm.batches import map_columns, text_slices
+from marquee.llm.batches import map_columns, text_column, text_slices
 
 #: Predicted where a text has no letters, or where no language was learned.
 UNDETERMINED = "und"
@@ -133,25 +132,20 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     def make():
         ngrams, model = NGrams(), shared.value
 
-        def apply(batch):
-            pred, score = [], []
-            for rows in text_slices(batch, "text"):
-                found = ngrams([t or "" for t in rows.column("text").to_pylist()])
-                letters = np.diff(found[0][1], prepend=0)
-                if not model.languages:
-                    letters[:] = 0
-                logs = model.log_prior + sum(_sums(model.log_prob[buckets], ends) for buckets, ends in found)
-                best = logs.argmax(axis=1) if model.languages else letters
-                posterior = 1 / np.exp(logs - logs.max(axis=1, keepdims=True, initial=-np.inf)).sum(axis=1) if model.languages else letters
-                pred += [model.languages[b] if n else UNDETERMINED for b, n in zip(best, letters)]
-                score += np.where(letters > 0, posterior, 0.0).tolist()
-            return {"id": batch.column("id"), "lang_pred": pred, "score": score}
+        def apply(texts):
+            found = ngrams(texts)
+            letters = np.diff(found[0][1], prepend=0)
+            if not model.languages:
+                return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
+            logs = model.log_prior + sum(_sums(model.log_prob[buckets], ends) for buckets, ends in found)
+            posterior = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
+            pred = [model.languages[b] if n else UNDETERMINED for b, n in zip(logs.argmax(axis=1), letters)]
+            return {"lang_pred": pred, "score": np.where(letters > 0, posterior, 0.0)}
 
         return apply
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = StructType().add("id", rows.schema["id"].dataType).add("lang_pred", "string").add("score", "double")
-    return map_columns(rows, make, schema).withColumnRenamed("id", id_col)
+    found = text_column(F.col(text_col), make, "lang_pred string, score double")
+    return docs.select(id_col, found.alias("found")).select(id_col, "found.*")
 
 
 def fold(id_col: str | Column, folds: int) -> Column:

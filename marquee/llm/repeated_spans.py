@@ -24,10 +24,13 @@ from marquee.llm.suffixes import repeated_starts
 from marquee.sources.tables import write_table
 
 #: Text that is cut into segments at a time; the places in it must fit into 24 bits.
-STRETCH = 1 << 21
+STRETCH = 1 << 18
 
-#: Text that one transform holds, on average.
-BLOCK_BYTES = 1 << 21
+#: Text that one transform holds, on average; small blocks stay in a processor's cache.
+BLOCK_BYTES = 1 << 19
+
+#: Text that a transform holds of a single anchor, at most.
+ANCHOR_BYTES = 1 << 22
 
 #: Slots, as a power of two, of the maps of anchors that recur. A map takes 16 MB at most.
 SLOT_BITS = 27
@@ -152,7 +155,7 @@ def _search(segments: DataFrame, length: int) -> DataFrame:
     more segments than a block holds, all their strings are counted by hash.
     """
     sizes = segments.groupBy("key").agg(F.sum(F.octet_length("bytes")).alias("size"))
-    large = sizes.where(F.col("size") > BLOCK_BYTES).select("key")
+    large = sizes.where(F.col("size") > ANCHOR_BYTES).select("key")
     blocks = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // BLOCK_BYTES
     ranges = "segment binary, first int, last int"
 

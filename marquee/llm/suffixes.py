@@ -14,13 +14,15 @@ def _sorted_suffixes(codes: np.ndarray, left: np.ndarray, length: int) -> np.nda
     padded = np.concatenate([codes, np.zeros(size, np.uint64)])
     for i in range(size):
         key = key << np.uint64(9) | np.where(left > i, padded[i : i + n], np.uint64(0))
-    _, rank = np.unique(key, return_inverse=True)
-    while size < length and rank.max() < n - 1:
-        following = np.zeros(n, np.int64)
-        following[:-size] = np.where(left[:-size] > size, rank[size:] + 1, 0)
-        _, rank = np.unique(rank * (n + 1) + following, return_inverse=True)
+    while True:
+        order = np.argsort(key)
+        rank = np.empty(n, np.int64)
+        rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[0]]) != 0)
+        if size >= length or rank[order[-1]] == n - 1:
+            return order
+        key = rank * (n + 1)
+        key[:-size] += np.where(left[:-size] > size, rank[size:] + 1, 0)
         size *= 2
-    return np.argsort(rank, kind="stable")
 
 
 def repeated_starts(texts: list[bytes], length: int) -> np.ndarray:

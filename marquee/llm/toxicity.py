@@ -19,9 +19,8 @@ from functools import lru_cache
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from marquee.llm.batches import map_columns, text_slices
+from marquee.llm.batches import text_column
 
 #: Weight of one more character between the first and the last of a subsequence.
 DECAY = 0.6
@@ -257,17 +256,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     def make():
         model, kept = shared.value, {}
 
-        def apply(batch):
-            worst = []
-            for rows in text_slices(batch, "text"):
-                words = [words_of(t or "") for t in rows.column("text").to_pylist()]
-                if len(kept) > 500_000:
-                    kept.clear()
-                kept.update(model.margin_table(list(set().union(*words).difference(kept))))
-                worst += [max(map(kept.__getitem__, w), default=-np.inf) for w in words]
-            return {"id": batch.column("id"), "score": np.where(np.isinf(worst), 0.0, model.probability(np.array(worst)))}
+        def apply(texts):
+            words = [words_of(t) for t in texts]
+            if len(kept) > 500_000:
+                kept.clear()
+            kept.update(model.margin_table(list(set().union(*words).difference(kept))))
+            worst = np.array([max(map(kept.__getitem__, w), default=-np.inf) for w in words])
+            return {"score": np.where(np.isinf(worst), 0.0, model.probability(worst))}
 
         return apply
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return map_columns(rows, make, StructType().add("id", rows.schema["id"].dataType).add("score", "double")).withColumnRenamed("id", id_col)
+    found = text_column(F.col(text_col), make, "score double")
+    return docs.select(id_col, found["score"].alias("score"))

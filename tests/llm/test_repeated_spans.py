@@ -42,10 +42,10 @@ def test_transform_finds_all_repeats(length):
         assert repeated_starts(texts, length).tolist() == expected
 
 
-@pytest.mark.parametrize("stretch, block", [(1 << 21, 1 << 21), (300, 1000)])
-def test_same_bytes_go_as_by_comparing_all(spark, monkeypatch, stretch, block):
-    monkeypatch.setattr(module, "STRETCH", stretch)
+@pytest.mark.parametrize("block, anchor", [(1 << 19, 1 << 22), (3000, 500)])
+def test_same_bytes_go_as_by_comparing_all(spark, monkeypatch, block, anchor):
     monkeypatch.setattr(module, "BLOCK_BYTES", block)
+    monkeypatch.setattr(module, "ANCHOR_BYTES", anchor)
     rng = random.Random(5)
     texts = made_up(rng, 120) + [None, "", "short", "z" * 900, "one text, twice over: " * 6, *["a copied text of some length, é, in full"] * 3]
     rows = [(i, t, "clash") for i, t in enumerate(texts)] + [(3, texts[3], "clash"), (None, "no id " * 9, "x")]
