@@ -130,11 +130,11 @@ def test_tfidf_and_mean_terms(spark):
     from marquee.operators.keywords import tfidf, top_mean_terms
 
     counts = spark.createDataFrame([(1, "a", 2), (1, "b", 1), (2, "b", 1)], "doc int, term string, count long")
-    w = {(r.doc, r.term): r.weight for r in tfidf(counts, "doc", "term").collect()}
+    w = {(r.doc, r.term): r.weight for r in tfidf(counts, "doc", "term", n_docs=2).collect()}
     assert math.isclose(w[(1, "a")], 0.9422, abs_tol=1e-4)
     assert math.isclose(w[(1, "b")], 0.3352, abs_tol=1e-4)
     assert math.isclose(w[(2, "b")], 1.0, abs_tol=1e-9)
-    weights = tfidf(counts, "doc", "term")
+    weights = tfidf(counts, "doc", "term", n_docs=2)
     top = [(r.term, round(r.score, 4)) for r in top_mean_terms(weights, "doc", "term", 2, 0.4, 10).collect()]
     assert top == [("b", 0.5), ("a", 0.4711)]
 
