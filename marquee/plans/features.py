@@ -47,19 +47,32 @@ FEATURE_COLUMNS = [
 ]
 
 
-def film_set(spark: SparkSession, root: str, *columns: str) -> DataFrame:
-    """F: latest record per movie_id with a gross above 0, with the named detail columns and ``gross``.
+FEATURE_SOURCES = ("budget", "released_date", "duration", "num_trailers", "genre", "country")
+
+
+def latest_films(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Latest record per movie_id, with the named detail columns and ``gross``, null where it is not known.
 
     Only these columns are read and shuffled.
     """
     details = table(spark, root, "film_details").select("movie_id", "fetched_at", "record_id", "box_office_usd_2", *columns)
     latest = latest_details(details)
-    return latest.withColumn("gross", parse_amount("box_office_usd_2")).filter(F.col("gross") > 0)
+    gross = parse_amount("box_office_usd_2")
+    return latest.withColumn("gross", F.when(gross > 0, gross))
+
+
+def film_set(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The films of ``latest_films`` with a known gross."""
+    return latest_films(spark, root, *columns).filter(F.col("gross").isNotNull())
 
 
 def film_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """One numeric feature row per film of F."""
-    films = film_set(spark, root, "budget", "released_date", "duration", "num_trailers", "genre", "country")
+    """One numeric feature row per film with a known gross."""
+    return film_features(spark, root, film_set(spark, root, *FEATURE_SOURCES))
+
+
+def film_features(spark: SparkSession, root: str, films: DataFrame) -> DataFrame:
+    """One numeric feature row per given film, which has the columns named in ``FEATURE_SOURCES``."""
     released = parse_date("released_date", DETAIL_DATE)
     base = films.select(
         "movie_id",

@@ -12,7 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.plans import classification, learners, regression
+from marquee.plans import classification, features, forecasts, imputation, learners, regression, tuning
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +97,54 @@ def test_stack_never_labels_a_film_with_a_model_that_saw_it(spark):
     tr = out[out["split"] == "train"]
     assert (tr["mem"] == -1.0).all()
     assert len(out) == 50
+
+
+def test_boosted_band_classifier_beats_majority(spark, root):
+    acc, base, _, _ = _accuracy_and_baseline(classification.boosted_band_classifier(spark, root))
+    assert acc >= base
+
+
+def _with_other_gross(spark, root, path):
+    """The tables with the gross of every test film changed to another positive amount."""
+    details = spark.read.parquet(f"{root}/film_details.parquet")
+    known = (F.regexp_extract("box_office_usd_2", "[1-9]", 0) != "") & (features.split_column("movie_id") == "test")
+    details.withColumn("box_office_usd_2", F.when(known, "777").otherwise(F.col("box_office_usd_2"))).write.parquet(f"{path}/film_details.parquet")
+    for name in ("exchange_rates", "cast_experience", "cast_awards"):
+        os.symlink(f"{root}/{name}.parquet", f"{path}/{name}.parquet")
+    return str(path)
+
+
+def test_forecasts_do_not_see_the_gross(spark, root, tmp_path):
+    one = forecasts.forecast_films_without_gross(spark, root).toPandas().set_index("movie_id").sort_index()
+    test = one[one["role"] == "test"]
+    assert test[["actual", "predicted"]].corr("spearman").iloc[0, 1] >= 0.3
+    assert set(one["role"]) == {"test", "new"} and (one["predicted"] >= 0).all() and one[one["role"] == "new"]["actual"].isna().all()
+    other = forecasts.forecast_films_without_gross(spark, _with_other_gross(spark, root, tmp_path)).toPandas().set_index("movie_id").sort_index()
+    assert (other[other["role"] == "test"]["actual"] == 777).all() and (one["predicted"] == other["predicted"]).all()
+
+
+def test_chained_imputation_laws(spark, root, tmp_path):
+    key = ["movie_id"]
+    one = imputation.fill_features_by_model(spark, root).toPandas().sort_values(key, ignore_index=True)
+    assert one.notna().all().all() and one["movie_id"].is_unique
+    for column in ("rating", "budget", "studio_avg"):
+        assert 0 < one[f"{column}_filled"].sum() < len(one)
+    assert set(one["rating"]) == set(one[~one["rating_filled"]]["rating"])
+    assert one[one["budget_filled"]]["budget"].nunique() <= 6
+    budgets = features.film_feature_matrix(spark, root).select("movie_id", "budget_usd").toPandas().set_index("movie_id")["budget_usd"]
+    kept = one[~one["budget_filled"]]
+    assert (budgets[kept["movie_id"]].to_numpy() == kept["budget"].to_numpy()).all()
+    other = imputation.fill_features_by_model(spark, _with_other_gross(spark, root, tmp_path)).toPandas().sort_values(key, ignore_index=True)
+    assert one.equals(other)
+
+
+def test_grid_search_scores_held_out_folds(spark):
+    """Every setting is scored once per fold, on rows that it was not fitted on."""
+    rows = spark.createDataFrame([(i % 2, i % 3) for i in range(60)], "band int, fold int")
+
+    def predict(train, held, first, second):
+        assert not {r.fold for r in train.distinct().collect()} & {r.fold for r in held.distinct().collect()}
+        return held.withColumn("prediction", F.lit(first))
+
+    scores = tuning.grid_scores(rows, [("constant", predict, 0, 1), ("constant", predict, 5, 1)], folds=3).collect()
+    assert sorted((r.param_1, r.fold, r.accuracy) for r in scores) == [(p, k, a) for p, a in ((0.0, 0.5), (5.0, 0.0)) for k in range(3)]
