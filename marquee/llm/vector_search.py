@@ -132,7 +132,9 @@ def nearest_vectors(
 
     Every query gets ``k`` rows, or all other vectors if there are fewer. What
     hashing finds is written to the session's shared work folder; queries with
-    less than ``k`` rows there get their exact neighbours instead.
+    less than ``k`` rows there get their exact neighbours instead. The first
+    table gives most queries a floor, the ``k``-th best score in it; from the
+    other tables only pairs that reach the floor return.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -141,48 +143,52 @@ def nearest_vectors(
         finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return rows.where(finite & F.exists("v", lambda x: x != 0))
 
-    points, asked = usable(vectors), usable(queries)
+    points, asked = usable(vectors).withColumn("floor", F.lit(float("-inf"))), usable(queries)
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     facts = points.agg(F.max(norm).alias("longest"), F.count(F.lit(1)).alias("n"), F.max(F.size("v")).alias("width")).first()
     width = 1 << int(np.ceil(np.log2((facts.width or 1) + 1)))
     second = int(min(width, facts.n // (2 * width * BUCKET_ROWS)))  # further axes only once the first ones give large buckets
     longest = facts.longest or 1.0
 
-    def hashed(df: DataFrame, query: bool) -> DataFrame:
+    def hashed(df: DataFrame, query: bool, some: range) -> DataFrame:
         take = probes * max(1, second) if query else 1
 
         def make():
             def apply(batch):
                 flat = np.vstack([np.asarray(v, dtype=float) for v in batch.column("v").to_pylist()])
-                ids = np.asarray(batch.column("id"))
-                out: dict = {"tab": [], "bucket": [], "id": [], "v": []}
+                ids, floors = (np.asarray(batch.column(c)) for c in ("id", "floor"))
+                out: dict = {"tab": [], "bucket": [], "id": [], "floor": [], "v": []}
                 for start in range(0, len(flat), 1000):
                     lifted = _lifted(flat[start : start + 1000], longest, query)
-                    for table in range(tables):
+                    for table in some:
                         scores = _bucket_scores(lifted, table, second)
                         bucket = np.argpartition(-scores, take - 1, axis=1)[:, :take] if take < scores.shape[1] else np.tile(np.arange(scores.shape[1]), (len(scores), 1))
                         out["bucket"].append(bucket.ravel())
                         out["tab"].append(np.full(bucket.size, table))
                         out["id"].append(np.repeat(ids[start : start + 1000], bucket.shape[1]))
+                        out["floor"].append(np.repeat(floors[start : start + 1000], bucket.shape[1]))
                         out["v"] += [r.tobytes() for r in flat[start : start + 1000] for _ in range(bucket.shape[1])]
                 return {c: np.concatenate(x) if c != "v" else x for c, x in out.items()}
 
             return apply
 
-        return map_columns(df, make, "tab int, bucket bigint, id bigint, v binary")
-
-    # Neighbouring buckets of a table share a block until it is full; a larger bucket has several blocks of its own.
-    stored = hashed(points, False)
-    sizes = stored.groupBy("tab", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    upto = F.sum("n").over(Window.partitionBy("tab").orderBy("bucket")) - F.col("n")
-    blocks = sizes.select("tab", "bucket", (upto / BLOCK_ROWS).cast("bigint").alias("block"), F.ceil(F.col("n") / BLOCK_ROWS).alias("cuts"))
-    mine = stored.join(blocks, ["tab", "bucket"]).withColumn("cut", F.pmod(F.xxhash64("id"), "cuts"))
-    theirs = hashed(asked, True).join(blocks, ["tab", "bucket"]).withColumn("cut", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("cuts") - 1)))
-    names = ["tab", "block", "cut", "bucket", "id", "v"]
-    both = mine.select(*names, F.lit(False).alias("asks")).unionByName(theirs.select(*names, F.lit(True).alias("asks")))
+        return map_columns(df, make, "tab int, bucket bigint, id bigint, floor double, v binary")
+
+    def searched(asked: DataFrame, some: range) -> DataFrame:
+        """Pairs that the given tables find; ``asked`` has the floor of each query."""
+        # Neighbouring buckets of a table share a block until it is full; a larger bucket has several blocks of its own.
+        stored = hashed(points, False, some)
+        sizes = stored.groupBy("tab", "bucket").agg(F.count(F.lit(1)).alias("n"))
+        upto = F.sum("n").over(Window.partitionBy("tab").orderBy("bucket")) - F.col("n")
+        blocks = sizes.select("tab", "bucket", (upto / BLOCK_ROWS).cast("bigint").alias("block"), F.ceil(F.col("n") / BLOCK_ROWS).alias("cuts"))
+        mine = stored.join(blocks, ["tab", "bucket"]).withColumn("cut", F.pmod(F.xxhash64("id"), "cuts"))
+        theirs = hashed(asked, True, some).join(blocks, ["tab", "bucket"]).withColumn("cut", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("cuts") - 1)))
+        names = ["tab", "block", "cut", "bucket", "id", "floor", "v"]
+        both = mine.select(*names, F.lit(False).alias("asks")).unionByName(theirs.select(*names, F.lit(True).alias("asks")))
+        return both.groupBy("tab", "block", "cut").applyInArrow(search, "query_id bigint, id bigint, score double")
 
     def search(group: pa.Table) -> pa.Table:
-        ids, bucket, asks = (np.asarray(group.column(c)) for c in ("id", "bucket", "asks"))
+        ids, bucket, asks, floor = (np.asarray(group.column(c)) for c in ("id", "bucket", "asks", "floor"))
         data = np.frombuffer(b"".join(group.column("v").to_pylist())).reshape(len(ids), -1)
         found = []
         order = np.argsort(bucket, kind="stable")
@@ -196,11 +202,19 @@ def nearest_vectors(
             columns = [c[order] for c in columns]
             first = np.flatnonzero(np.diff(columns[0], prepend=np.nan) != 0)
             place = np.arange(len(order)) - np.repeat(first, np.diff(first, append=len(order)))
-            columns = [c[place < k] for c in columns]
+            own, at = np.unique(ids[asks], return_index=True)
+            least = floor[asks][at][np.searchsorted(own, columns[0])]
+            columns = [c[(place < k) & (columns[2] >= least)] for c in columns]
         return _pairs(columns)
 
-    found = both.groupBy("tab", "block", "cut").applyInArrow(search, "query_id bigint, id bigint, score double")
-    result = vectors.sparkSession.read.parquet(write_table(_ranked(found, k), "vector_search", "found"))
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        return vectors.sparkSession.read.parquet(write_table(df, "vector_search", name))
+
+    first = saved(_ranked(searched(asked.withColumn("floor", F.lit(float("-inf"))), range(1)), k), "first")
+    floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
+    floored = asked.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
+    found = first.drop("rank").unionByName(searched(floored, range(1, tables)))
+    result = saved(_ranked(found, k), "found")
     full = result.where(F.col("rank") == k).select("query_id")
     short = asked.join(full, F.col("id") == F.col("query_id"), "left_anti")
     if n_short := short.count():
