@@ -24,7 +24,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def lines_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
-    """Texts without the lines that different texts on ten or more sources share."""
+    """Texts without the lines that ten or more different texts on ten or more sources share."""
     return line_dedup.remove_boilerplate_lines(read_table(spark, root, "documents"))
 
 

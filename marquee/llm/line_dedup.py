@@ -15,15 +15,15 @@ def _line_key(line: Column) -> Column:
 
 
 def line_spread(docs: DataFrame, text_col: str = "text", site_col: str = "source", min_sites: int = 10, margin: float = 0.2) -> DataFrame:
-    """Lines carried by at least ``min_sites`` distinct sites: ``line_hash``, ``sites``, ``exact``.
+    """Lines carried by at least ``min_sites`` distinct sites and as many distinct texts: ``line_hash``, ``sites``, ``exact``.
 
-    Each distinct text speaks for one of the sites that carry it, so copies of
-    a whole text never turn its lines into boilerplate. The site is picked by
-    hash, so that texts with the same sites speak for different ones.
+    Copies of a whole text count as one text, so they alone never turn its lines
+    into boilerplate, on however many sites they stand. Near copies count as
+    texts of their own: what ``min_sites`` of them share counts as boilerplate.
 
-    A HyperLogLog sketch of the sites is kept per line and merged by
-    aggregation. Lines whose estimate lies within ``margin`` of the threshold
-    are counted exactly, so the estimate never decides a close case.
+    HyperLogLog sketches of the sites and of the texts are kept per line and
+    merged by aggregation. Lines with an estimate within ``margin`` of the
+    threshold are counted exactly, so an estimate never decides a close case.
     Rows without a site, and blank lines, do not count.
     """
     lines = docs.where(F.col(site_col).isNotNull()).select(
@@ -34,23 +34,18 @@ def line_spread(docs: DataFrame, text_col: str = "text", site_col: str = "source
     extremes = [f(c).alias(f"{f.__name__}_{c}") for c in ("site", "body") for f in (F.min, F.max)]
     shared = lines.groupBy("line_hash").agg(*extremes).where("min_site <> max_site AND min_body <> max_body")
     lines = lines.join(shared.select("line_hash"), "line_hash", "left_semi")
-    # All copies of a text hold the same lines, so every line of a text gets the same site.
-    nearest = F.min(F.col("site").bitwiseXOR(F.col("body")))
-    lines = lines.groupBy("line_hash", "body").agg(nearest.alias("nearest")).select("line_hash", F.col("nearest").bitwiseXOR(F.col("body")).alias("site"))
-    estimates = lines.groupBy("line_hash").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites")
-    )
-    clear = estimates.where(F.col("sites") > min_sites * (1 + margin)).withColumn("exact", F.lit(False))
-    close = estimates.where(F.col("sites").between(min_sites * (1 - margin), min_sites * (1 + margin)))
-    counted = (
-        lines.join(close.select("line_hash"), "line_hash", "left_semi")
-        .distinct()
-        .groupBy("line_hash")
-        .agg(F.count(F.lit(1)).alias("sites"))
-        .where(F.col("sites") >= min_sites)
-        .withColumn("exact", F.lit(True))
-    )
-    return clear.unionByName(counted)
+
+    estimates = lines.groupBy("line_hash").agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_BITS)).alias(name) for c, name in (("site", "sites"), ("body", "texts"))])
+    fewer = F.least("sites", "texts")
+    clear = estimates.where(fewer > min_sites * (1 + margin)).select("line_hash", "sites", F.lit(False).alias("exact"))
+    close = lines.join(estimates.where(fewer.between(min_sites * (1 - margin), min_sites * (1 + margin))).select("line_hash"), "line_hash", "left_semi")
+
+    def counted(column: str, name: str) -> DataFrame:
+        found = close.select("line_hash", column).distinct().groupBy("line_hash").agg(F.count(F.lit(1)).alias(name))
+        return found.where(F.col(name) >= min_sites)
+
+    exact = counted("site", "sites").join(counted("body", "texts").select("line_hash"), "line_hash", "left_semi")
+    return clear.unionByName(exact.withColumn("exact", F.lit(True)))
 
 
 def remove_boilerplate_lines(

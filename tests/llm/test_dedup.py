@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import random
+from collections import defaultdict
 
 from marquee.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from marquee.llm.line_dedup import line_spread, remove_boilerplate_lines
@@ -56,3 +58,28 @@ def test_copied_texts_keep_their_lines(spark):
     texts = {r.doc_id: r.text for r in remove_boilerplate_lines(docs).collect()}
     assert len(texts) == len(rows) and {texts[i] for i in range(20)} == {"a story\ntold in full"}
     assert all(texts[100 + 20 * t + i] == f"tale {t}" for t in range(60) for i in range(20))
+
+
+def test_lines_of_texts_that_share_their_sites(spark):
+    """Ten texts and more, each on the same ten sites and more, show a shared line; nine do not."""
+    for n, found in ((9, 0), (10, 1), (12, 1), (14, 1)):
+        rows = [(t, f"tale {t}\nsubscribe", f"site{i}") for t in range(n) for i in range(n)]
+        assert line_spread(spark.createDataFrame(rows, "doc_id long, text string, source string")).count() == found
+
+
+def test_same_lines_go_as_by_plain_counting(spark):
+    rng = random.Random(4)
+    lines = [f"line {i}" for i in range(25)] + ["", "  line 3 "]
+    texts = ["\n".join(rng.choices(lines, weights=range(1, 28), k=rng.randrange(5))) for _ in range(120)] + [None]
+    rows = [(i, rng.choice(texts), rng.choice([None, *(f"s{k}" for k in range(14))])) for i in range(400)]
+    sites, bodies = defaultdict(set), defaultdict(set)
+    for _, text, site in rows:
+        for line in (text or "").split("\n") if site else ():
+            sites[line.strip(" ")].add(site)
+            bodies[line.strip(" ")].add(text)
+    gone = {line for line in sites if line and len(sites[line]) >= 10 and len(bodies[line]) >= 10}
+    assert 0 < len(gone) < 25
+    expected = {i: text and "\n".join(x for x in text.split("\n") if x.strip(" ") not in gone) for i, text, _ in rows}
+    found = remove_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3))
+    assert {r.doc_id: r.text for r in found.collect()} == expected
+    assert remove_boilerplate_lines(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
