@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
+import time
+import zlib
+
 import numpy as np
 
 from marquee.llm.vector_search import nearest_vectors
-from marquee.llm.warc import derive, derive_records, digest, parse, plain_text, response_record
+from marquee.llm.warc import derive, derive_records, digest, read_page, read_records, read_response, response_record
 
 
 def test_vector_search(spark):
@@ -54,21 +58,84 @@ def test_every_query_gets_all_its_neighbours(spark):
 PAGE = "<html><head><title>A &amp; B</title><script>var x='<p>no</p>'</script></head><body><p>One  <b>two</b><br>3 &lt; 4<a href='/x'>link</a></body>"
 
 
+def plain_text(markup: str) -> str:
+    return read_page(markup)[2]
+
+
 def test_derived_records_refer_to_their_source(spark):
     source = response_record("<urn:x:1>", "http://a.example/", "2024-05-01T00:00:00Z", PAGE.encode())
-    rows = spark.createDataFrame([(source, "x"), (None, "x"), (b"", "x"), (source.replace(b"WARC-Type: response", b"WARC-Type: request"), "x")], "record binary, text string")
+    rows = spark.createDataFrame([(source, "x"), (None, "x"), (b"", "x"), (source.replace(b"WARC-Type: response", b"WARC-Type: request"), "x")], "content binary, text string")
     records = {r.record_type: r for r in derive_records(rows).collect()}
     assert set(records) == {"metadata", "conversion"} and records["conversion"].text == "One two\n3 < 4link"
     assert "title: A & B" in records["metadata"].text and "outlinks: 1" in records["metadata"].text
     for kind, r in records.items():
-        headers, block = parse(bytes(r.record))
-        assert (headers["WARC-Type"], headers["WARC-Refers-To"], headers["WARC-Target-URI"]) == (kind, "<urn:x:1>", "http://a.example/")
-        assert headers["WARC-Block-Digest"] == digest(block) and headers["WARC-Date"] == "2024-05-01T00:00:00Z"
+        [(headers, block)] = read_records(bytes(r.record))
+        assert (headers["warc-type"], headers["warc-refers-to"], headers["warc-target-uri"]) == (kind, "<urn:x:1>", "http://a.example/")
+        assert headers["warc-block-digest"] == digest(block) and headers["warc-date"] == "2024-05-01T00:00:00Z"
         assert r.source_digest == digest(PAGE.encode())
-    assert [r["record_id"] for r in derive(source)] == [records[k].record_id for k in ("metadata", "conversion")]
+    assert [r["record_id"] for r in derive(*next(read_records(source)))] == [records[k].record_id for k in ("metadata", "conversion")]
+    assert derive_records(rows.limit(0)).count() == 0
+
+
+def record(http: str, body: bytes, names=str, colon: str = ": ") -> bytes:
+    """A response record whose header names and colons are spelled as asked."""
+    block = http.encode() + b"\r\n\r\n" + body
+    fields = {"WARC-Type": "response", "WARC-Record-ID": "<urn:x:2>", "WARC-Target-URI": "http://a.example/é", "Content-Length": str(len(block))}
+    return b"WARC/1.0\r\n" + "".join(f"{names(k)}{colon}{v}\r\n" for k, v in fields.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+
+def chunked(body: bytes, size: int = 7) -> bytes:
+    parts = [body[i : i + size] for i in range(0, len(body), size)]
+    return b"".join(b"%x\r\n%s\r\n" % (len(p), p) for p in parts) + b"0\r\n\r\n"
+
+
+def derived(archive: bytes) -> list[tuple[str, str]]:
+    return [(r["record_type"], r["text"]) for found in read_records(archive) for r in derive(*found)]
+
+
+def test_spellings_codings_and_types_of_responses():
+    page = "<p>Été\r\n0\r\n\r\n<p>two"
+    html = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset="
+    text = "Été 0\ntwo"
+    utf8, latin, packed = page.encode(), page.encode("latin-1"), gzip.compress(page.encode())
+    archives = [
+        record(html + "utf-8", utf8, str.lower), record(html + "utf-8", utf8, colon=":"), record(html + "iso-8859-1", latin), record(html + "no-such", utf8),
+        record(html.removesuffix("; charset="), latin), record(html + "utf-8\r\ncontent-encoding:gzip", packed),
+        record(html + "utf-8\r\nTransfer-Encoding: chunked", chunked(utf8)), record(html + "utf-8\r\nTransfer-Encoding: chunked", utf8),
+        record(html + "utf-8\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked(packed)),
+        record(html + "utf-8\r\nContent-Encoding: deflate", zlib.compress(utf8)),
+    ]
+    for archive in archives:
+        assert derived(archive)[1] == ("conversion", text), archive
+    assert derived(record("HTTP/1.1 200 OK\r\nContent-Type: text/plain", b"a <b> c"))[1] == ("conversion", "a <b> c")
+    assert derived(record("HTTP/1.1 204 No Content\r\nContent-Type: text/html", b""))[1] == ("conversion", "")
+    for only in ("Content-Type: image/png", "Content-Type: text/html\r\nContent-Encoding: br"):
+        assert [kind for kind, _ in derived(record("HTTP/1.1 200 OK\r\n" + only, b"\x89PNG<p>"))] == ["metadata"]
+    # whole archives: plain, one gzip member per record, one member for all, and cut short
+    assert len(derived(b"".join(archives))) == len(derived(b"".join(map(gzip.compress, archives)))) == len(derived(gzip.compress(b"".join(archives)))) == 20
+    cut = derived(b"".join(archives)[:-20])
+    assert len(cut) == 20 and "source-truncated" in cut[-2][1] and "source-truncated" not in cut[0][1]
+    assert 16 <= len(derived(b"".join(map(gzip.compress, archives))[:-120])) < 20
+
+
+def test_payloads_of_stored_archives_have_the_digests_they_state(spark, small_root):
+    files = spark.read.parquet(f"{small_root}/archives.parquet")
+    stated = [(h, read_response(b)[2]) for f in files.collect() for h, b in read_records(bytes(f.content)) if h["warc-type"] == "response"]
+    assert stated and all(digest(payload) == h["warc-payload-digest"] for h, payload in stated)
+    kinds = [r.record_type for r in derive_records(files).select("record_type").collect()]
+    assert kinds.count("metadata") == len(stated) >= kinds.count("conversion") > 0
+
+
+def test_broken_pages_take_linear_time():
+    start = time.monotonic()
+    for piece in ("<title>", "<a ", "<!--", "<head><title>", "<script>", "<head><script></head>", "<p", "&#99999999"):
+        read_page(piece * (5_000_000 // len(piece)))
+    read_page("&#" + "9" * 5_000_000)
+    assert time.monotonic() - start < 45
 
 
 def test_plain_text_of_broken_markup():
+    assert plain_text("one\ntwo<pre>three\n four</pre>five\nsix") == "one two\nthree\nfour\nfive six"
     assert plain_text("a<!-- b") == "a" and plain_text("") == "" and plain_text("1 < 2 &nbsp; x<script>never closed") == "1 < 2 x"
 
 
