@@ -10,14 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions import id_from_url, strip_blanks
+from marquee.functions import LEDGER_DATE, id_from_url, parse_date, strip_blanks
 from marquee.operators.ranking import keep_last
-from marquee.plans.common import table
+from marquee.plans.catalog import SEARCH_URL_PREFIX, SEARCH_URL_SUFFIX, build_urls, keyword_lists
+from marquee.plans.common import ledger_parsed, table
+from marquee.session import new_output_dir
 from marquee.sources.html import extract_facet_count, extract_fields, extract_links, extract_table_rows
 
 # Ledger index tables have six cells: rank, release date, title, genre, budget, gross.
 LEDGER_ROW_WIDTH = 6
 
+TITLE_URL_PREFIX = "https://titles.example.org/title/"
+#: Child pages of a title page that are collected, by the end of their path.
+CHILD_PAGES = {"videos": "/videogallery", "keywords": "/keywords"}
+
 
 def pages_of(spark: SparkSession, root: str, kind: str, status: int = 200) -> DataFrame:
     """Stored pages of one kind and HTTP status."""
@@ -132,3 +138,103 @@ def attach_keyword_pages(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("n_keywords"), F.lit(0)).cast("int").alias("n_keywords"),
         F.col("trailers").cast("int").alias("trailers"),
     )
+
+
+# --------------------------------------------------------------------------
+# collect_films_from_pages
+
+
+def search_results(pages: DataFrame) -> DataFrame:
+    """The latest fetch of every search URL, with its hits (rank, year, movie_id) in rank order; null if it has none."""
+    latest = keep_last(pages.select("url", "fetched_at", "page_id"), ["url"], ["fetched_at", "page_id"])
+    hit = F.struct("rank", "year", path_id(F.col("href")).alias("movie_id"))
+    hits = search_hits(pages).groupBy("page_id").agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+    return latest.join(hits, ["page_id"], "left").select("url", "hits")
+
+
+def latest_of_title(pages: DataFrame, facts: DataFrame) -> DataFrame:
+    """Facts read from pages (by page_id), one row per title id in the URLs: those of its latest fetch."""
+    ids = pages.select(id_from_url("url").alias("film"), "fetched_at", "page_id")
+    return keep_last(ids, ["film"], ["fetched_at", "page_id"]).join(facts, ["page_id"], "inner").drop("page_id", "fetched_at")
+
+
+def collect_films_from_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One film record per ledger row with a known gross, assembled from stored pages alone and written as a table.
+
+    A ledger row leads to the search page of its title, whose hit of the same
+    year, or else the first hit, leads to the title page, the keyword list and
+    the video page. At every step the latest fetch counts. What is not stored
+    is null, and the row stays.
+    """
+    gross = F.regexp_replace("gross_text", "[$,]", "")
+    ledger = extract_ledger_from_index_pages(spark, root).select(
+        "page_id",
+        "row_pos",
+        "movie",
+        F.year(parse_date("release_text", LEDGER_DATE)).alias("year"),
+        F.when(gross.rlike("^[0-9]+$"), gross.try_cast("bigint")).alias("gross"),
+    )
+    ledger = ledger.filter(F.col("gross") > 0)
+    urls = build_urls(ledger.select("movie").distinct(), "movie", SEARCH_URL_PREFIX, SEARCH_URL_SUFFIX)
+    found = ledger.join(urls.join(search_results(pages_of(spark, root, "search")), ["url"], "inner"), ["movie"], "left")
+    same_year = F.filter("hits", lambda hit: hit["year"] == F.col("year"))
+    found = found.withColumn("movie_id", F.coalesce(F.get(same_year, F.lit(0)), F.get("hits", F.lit(0)))["movie_id"]).drop("url", "hits")
+    # rows without a title id get keys of their own, so that they do not all meet in one task
+    found = found.withColumn("film", F.coalesce("movie_id", F.concat_ws(" ", "page_id", "row_pos")))
+
+    titles, videos = pages_of(spark, root, "title"), pages_of(spark, root, "videos")
+    facts = latest_of_title(titles, extract_fields(titles).select("page_id", "director_ids", "actor_ids", "studio_ids", "budget_text", "rating"))
+    trailers = latest_of_title(videos, extract_facet_count(videos, "Trailer", 0).withColumnRenamed("count", "trailers"))
+    keywords = keyword_lists(table(spark, root, "plot_keywords")).select(F.col("movie_id").alias("film"), "keywords")
+    films = found.join(facts, ["film"], "left").join(keywords, ["film"], "left").join(trailers, ["film"], "left")
+    path = f"{new_output_dir(spark, 'films-from-pages')}/films"
+    films.select(
+        "page_id", "row_pos", "movie", F.col("year").cast("int").alias("year"), "gross", "movie_id",
+        "director_ids", "actor_ids", "studio_ids", "budget_text", "rating", "keywords", F.col("trailers").cast("int").alias("trailers"),
+    ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+# --------------------------------------------------------------------------
+# pages_to_fetch
+
+
+def absolute_url(href: F.Column, page_url: F.Column) -> F.Column:
+    """A link of a page as an absolute URL, without query string and fragment."""
+    link, page = (F.regexp_replace(c, r"(?s)[?#].*$", "") for c in (href, page_url))
+    scheme, host = (F.regexp_extract(page, r"^([a-zA-Z][a-zA-Z0-9+.-]*:)(//[^/]*)", i) for i in (1, 2))
+    return (
+        F.when(link.rlike("^[a-zA-Z][a-zA-Z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(scheme, link))
+        .when(link.startswith("/"), F.concat(scheme, host, link))
+        .otherwise(F.concat(F.regexp_replace(page, "[^/]*$", ""), link))
+    )
+
+
+def pages_to_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that the collection needs and does not have yet, with the number of failed fetches of each.
+
+    Needed are the search page of every ledger title with a known gross, the
+    title page of every chosen search hit, and the video and keyword pages that
+    stored title pages link to. Keyword pages also count as stored when their
+    keywords are.
+    """
+    ledger = ledger_parsed(table(spark, root, "ledger_entries")).filter(F.col("gross").isNotNull())
+    searches = build_urls(ledger.select(strip_blanks("movie").alias("movie")).distinct(), "movie", SEARCH_URL_PREFIX, SEARCH_URL_SUFFIX)
+    chosen = resolve_search_hits(spark, root).filter(F.col("chosen_id").isNotNull())
+    titles = pages_of(spark, root, "title")
+    links = extract_links(titles, "|".join(end.strip("/") for end in CHILD_PAGES.values())).select("page_id", "href")
+    links = links.join(titles.select("page_id", "url"), ["page_id"], "inner").select(absolute_url(F.col("href"), F.col("url")).alias("url"))
+    wanted = searches.select("url", F.lit("search").alias("kind")).unionByName(
+        chosen.select(F.concat(F.lit(TITLE_URL_PREFIX), "chosen_id", F.lit("/")).alias("url"), F.lit("title").alias("kind"))
+    )
+    for kind, end in CHILD_PAGES.items():
+        wanted = wanted.unionByName(links.filter(F.col("url").endswith(end)).select("url", F.lit(kind).alias("kind")))
+    wanted = wanted.groupBy("url").agg(F.min("kind").alias("kind"))
+
+    fetches = table(spark, root, "title_pages").groupBy("url").agg(
+        F.count_if(F.col("status") == 200).alias("stored"), F.count_if(F.col("status") != 200).alias("failed")
+    )
+    keyword_pages = table(spark, root, "plot_keywords").select(F.col("page_url").alias("url"), F.lit("keywords").alias("kind")).distinct()
+    missing = wanted.join(fetches, ["url"], "left").filter(F.coalesce("stored", F.lit(0)) == 0)
+    return missing.join(keyword_pages, ["url", "kind"], "left_anti").select("url", "kind", F.coalesce("failed", F.lit(0)).alias("failed"))
