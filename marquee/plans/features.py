@@ -56,9 +56,13 @@ def latest_films(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     Only these columns are read and shuffled.
     """
     details = table(spark, root, "film_details").select("movie_id", "fetched_at", "record_id", "box_office_usd_2", *columns)
-    latest = latest_details(details)
+    return with_known_gross(latest_details(details))
+
+
+def with_known_gross(details: DataFrame) -> DataFrame:
+    """Detail records with ``gross`` in dollars, null where it is not known."""
     gross = parse_amount("box_office_usd_2")
-    return latest.withColumn("gross", F.when(gross > 0, gross))
+    return details.withColumn("gross", F.when(gross > 0, gross))
 
 
 def film_set(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -71,8 +75,8 @@ def film_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     return film_features(spark, root, film_set(spark, root, *FEATURE_SOURCES))
 
 
-def film_features(spark: SparkSession, root: str, films: DataFrame) -> DataFrame:
-    """One numeric feature row per given film, which has the columns named in ``FEATURE_SOURCES``."""
+def film_features(spark: SparkSession, root: str, films: DataFrame, *kept: str) -> DataFrame:
+    """One numeric feature row per given film, which has the columns named in ``FEATURE_SOURCES``; ``kept`` columns stay as they are."""
     released = parse_date("released_date", DETAIL_DATE)
     base = films.select(
         "movie_id",
@@ -87,10 +91,11 @@ def film_features(spark: SparkSession, root: str, films: DataFrame) -> DataFrame
         F.when(F.array_contains("country", "USA"), 1).otherwise(0).alias("usa"),
         F.when(F.array_contains("genre", "Drama"), 1).otherwise(0).alias("drama"),
         weekday_flag(released).cast("int").alias("weekend"),
+        *kept,
     )
     usd = convert_currency(base, table(spark, root, "exchange_rates"), "amount", "currency", "year")
     exp = table(spark, root, "cast_experience").select("movie_id", F.col("actors_avg_experience").alias("actors_exp"))
-    return usd.withColumnRenamed("usd", "budget_usd").join(exp, ["movie_id"], "left").select(*FEATURE_COLUMNS)
+    return usd.withColumnRenamed("usd", "budget_usd").join(exp, ["movie_id"], "left").select(*FEATURE_COLUMNS, *kept)
 
 
 FILM_FEATURES_CTE = r"""

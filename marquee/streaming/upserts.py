@@ -45,12 +45,18 @@ def run_update_stream(
     out_dir: str,
     aggregate: Callable[[DataFrame], DataFrame],
     max_files_per_trigger: int | None = None,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Run ``aggregate`` over everything available in ``source``, then stop (resumable)."""
+    """Run ``aggregate`` over everything available in ``source``, then stop (resumable).
+
+    ``derive`` turns the changed rows of a batch into those that are written.
+    It must use them once only, since every use would update the state again.
+    """
     updates = f"{out_dir.rstrip('/')}/updates"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/{BATCH_COL}={batch_id}")
+        rows = derive(batch) if derive else batch
+        rows.write.mode("overwrite").parquet(f"{updates}/{BATCH_COL}={batch_id}")
 
     query = (
         aggregate(_stream(spark, source, max_files_per_trigger))
