@@ -13,8 +13,9 @@ from marquee.session import cut_lineage
 #: A year is forecast once this many films of earlier years are known.
 MIN_TRAIN_FILMS = 30
 
-#: Predictors that may be missing; each also tells whether it is known, so that the models learn what to assume.
-GAPPY = ("budget_usd", "runtime", "trailers", "actors_exp")
+#: Predictors that may be missing, with a typical logged value, from which known ones are counted; missing ones are 0.
+#: Each also tells whether it is known, so that the models learn what to assume.
+GAPPY = {"budget_usd": 16.0, "runtime": 4.6, "trailers": 1.0, "actors_exp": 1.0}
 COMPLETE = ("n_genres", "n_countries", "usa", "drama", "weekend")
 
 
@@ -40,7 +41,10 @@ def backtest_by_release_year(spark: SparkSession, root: str) -> DataFrame:
     """
     films = film_feature_matrix(spark, root).filter(F.col("year").isNotNull())
     names = [f"{c}_{part}" for c in GAPPY for part in ("value", "known")] + list(COMPLETE)
-    values = [v for c in GAPPY for v in (F.coalesce(F.log1p(F.greatest(F.col(c), F.lit(0))), F.lit(0.0)), F.col(c).isNotNull().cast("double"))]
+    values = []
+    for c, typical in GAPPY.items():
+        logged = F.when(F.col(c).isNotNull(), F.log1p(F.greatest(F.col(c), F.lit(0))) - typical)
+        values += [F.coalesce(logged, F.lit(0.0)), F.col(c).isNotNull().cast("double")]
     values += [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in COMPLETE]
     rows = films.select("movie_id", "year", "gross", F.log("gross").alias("y"), *[v.alias(n) for v, n in zip(values, names)])
     rows = cut_lineage(rows)

@@ -37,3 +37,9 @@ def test_later_grosses_change_no_forecast(spark, small_root, tmp_path):
     early = [i for i, r in found.items() if r.year <= changed]
     assert [after[i].predicted for i in early] == pytest.approx([found[i].predicted for i in early])
     assert any(after[i].actual != r.actual for i, r in found.items())
+
+
+def test_forecasts_rank_films(spark, small_root):
+    found = backtest_by_release_year(spark, small_root.replace("sf0.001", "sf0.01")).toPandas()
+    ranks = found[["actual", "predicted"]].rank()
+    assert len(found) > 100 and found.predicted.notna().all() and ranks.actual.corr(ranks.predicted) > 0.3
