@@ -176,11 +176,11 @@ FROM fs, v
 IMPUTED_COLUMNS = ["movie_id", "gross", "budget_usd", "runtime", "trailers", "year", "weekend", "actors_exp"]
 
 
-def impute_means(ffm: DataFrame) -> DataFrame:
+def impute_means(ffm: DataFrame, *kept: str) -> DataFrame:
     """Fill nulls: runtime and trailers by the rounded mean, budget (truncated) and experience by the mean.
 
     Year and weekend nulls become 0. The means come from one aggregation of
-    the known values; known values are never changed.
+    the known values; known values are never changed. ``kept`` columns stay as they are.
     """
     m = ffm.agg(
         F.bround(F.avg("runtime"), 0).alias("runtime"),
@@ -200,6 +200,7 @@ def impute_means(ffm: DataFrame) -> DataFrame:
         "n_genres",
         "usa",
         "drama",
+        *kept,
     )
 
 
