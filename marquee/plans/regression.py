@@ -9,6 +9,7 @@ expressions or a model transform.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +30,23 @@ from marquee.operators.linalg import (
 from marquee.plans.features import DESIGN_FEATURES, band_column, fold_assignment, imputed_features, split_column
 from marquee.session import cut_lineage
 
+# Films that one task trains on.
+ROWS_PER_TASK = 20_000
 RIDGE_ALPHAS = (0.1, 1.0, 10.0, 100.0, 1000.0)
 LASSO_GRID = 50
 LASSO_PATH_ALPHAS = tuple(float(a) for a in np.logspace(math.log10(5e9), math.log10(5e-6), 100))
 
 
 def design(spark: SparkSession, root: str) -> DataFrame:
-    """Imputed films with split, band, ``lb = ln(1 + budget_usd)`` and the design features."""
+    """Imputed films with split, band, ``lb = ln(1 + budget_usd)`` and the design features.
+
+    Spark merges small partitions by their bytes, which would leave all of these
+    narrow rows to one task; so they are spread by their number.
+    """
     imp = imputed_features(spark, root)
+    tasks = 1 + imp.count() // ROWS_PER_TASK
+    if tasks > 1:
+        imp = imp.repartition(tasks, "movie_id")
     return imp.select(
         "movie_id",
         split_column("movie_id").alias("split"),
@@ -47,9 +57,8 @@ def design(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def design_with_folds(spark: SparkSession, root: str) -> DataFrame:
+def with_folds(d: DataFrame) -> DataFrame:
     """Training rows of the design with their stratified fold."""
-    d = design(spark, root)
     train = d.filter(F.col("split") == "train")
     folds = fold_assignment(train.select("movie_id", "band")).select("movie_id", "fold")
     return train.join(folds, ["movie_id"], "inner")
@@ -70,11 +79,21 @@ def linear_gross_regression(spark: SparkSession, root: str) -> DataFrame:
     return coef_rows(spark, b0, b)
 
 
+def predicted_by(d: DataFrame, predicted: F.Column) -> DataFrame:
+    """Every film with its split, its gross and the prediction."""
+    return d.select("movie_id", "split", F.col("gross").alias("actual"), predicted.alias("predicted"))
+
+
+def linear_forecasts(d: DataFrame, to: Callable[[F.Column], F.Column], back: Callable[[F.Column], F.Column]) -> DataFrame:
+    """Least squares on the gross transformed by ``to``; fitted values are mapped back by ``back``."""
+    train = d.filter(F.col("split") == "train").withColumn("target", to(F.col("gross").cast("double")))
+    b0, b = ols_fit(moments(train, DESIGN_FEATURES, "target")[None])
+    return predicted_by(d, back(linear_predictor(DESIGN_FEATURES, b0, b)))
+
+
 def log_target_regression(spark: SparkSession, root: str) -> DataFrame:
     """Least squares on ln(gross); predictions mapped back by exp, for train and test films."""
-    d = design(spark, root).withColumn("lg", F.ln(F.col("gross").cast("double")))
-    b0, b = ols_fit(moments(d.filter(F.col("split") == "train"), DESIGN_FEATURES, "lg")[None])
-    return d.select("movie_id", "split", F.col("gross").alias("actual"), F.exp(linear_predictor(DESIGN_FEATURES, b0, b)).alias("predicted"))
+    return linear_forecasts(design(spark, root), F.ln, F.exp)
 
 
 def ridge_loo_errors(df: DataFrame, m: Moments, alphas: tuple[float, ...]) -> dict[float, float]:
@@ -99,19 +118,24 @@ def ridge_loo_errors(df: DataFrame, m: Moments, alphas: tuple[float, ...]) -> di
     return {a: row[f"a{i}"] for i, a in enumerate(alphas)}
 
 
-def ridge_loo(spark: SparkSession, root: str) -> DataFrame:
-    """Ridge penalty chosen by exact leave-one-out error, with its coefficients."""
-    train = cut_lineage(design(spark, root).filter(F.col("split") == "train"))
+def choose_ridge(d: DataFrame) -> tuple[float, float, np.ndarray]:
+    """The penalty with the least leave-one-out error on training films, the intercept and the coefficients."""
+    train = cut_lineage(d.filter(F.col("split") == "train"))
     m = moments(train, DESIGN_FEATURES, "gross")[None]
     errs = ridge_loo_errors(train, m, RIDGE_ALPHAS)
     best = min(RIDGE_ALPHAS, key=lambda a: (errs[a], a))
-    b0, b = ridge_fit(m, best)
+    return best, *ridge_fit(m, best)
+
+
+def ridge_loo(spark: SparkSession, root: str) -> DataFrame:
+    """Ridge penalty chosen by exact leave-one-out error, with its coefficients."""
+    best, b0, b = choose_ridge(design(spark, root))
     return coef_rows(spark, b0, b, {"alpha": float(best)}).select("term", "alpha", "coef")
 
 
-def fold_moments(spark: SparkSession, root: str, features: list[str], target: str, standardise: bool):
-    """(per-fold moments, total moments, column means, column sds) of training rows, one pass."""
-    tr = cut_lineage(design_with_folds(spark, root))
+def fold_moments(d: DataFrame, features: list[str], target: str, standardise: bool):
+    """(per-fold moments, total moments, column means, column sds) of the design's training rows, one pass."""
+    tr = cut_lineage(with_folds(d))
     mx, sd = None, None
     if standardise:
         tot = moments(tr, features, target)[None]
@@ -157,9 +181,13 @@ def _fit_lasso(m: Moments, alpha: float, positive: bool, start=None):
     return float(my - mx @ b), b
 
 
-def nonneg_lasso_cv(spark: SparkSession, root: str) -> DataFrame:
-    """Non-negative lasso on standardised features; penalty chosen by 10-fold cross-validation."""
-    per, total, _, _ = fold_moments(spark, root, DESIGN_FEATURES, "gross", standardise=True)
+def choose_lasso(d: DataFrame) -> tuple[float, np.ndarray, float, np.ndarray]:
+    """Non-negative lasso whose penalty has the least error in 10-fold cross-validation.
+
+    Returns the penalty, the coefficients of standardised features, and the
+    intercept and coefficients of the features as they are.
+    """
+    per, total, mean, sd = fold_moments(d, DESIGN_FEATURES, "gross", standardise=True)
     from marquee.operators.linalg import centred
 
     _, sxx, sxy, _, _ = centred(total)
@@ -175,14 +203,21 @@ def nonneg_lasso_cv(spark: SparkSession, root: str) -> DataFrame:
             errs.append(sse(mk, b0, b) / mk.n)
         scores.append(float(np.mean(errs)))
     best = float(grid[int(np.argmin(scores))])
-    _, b = _fit_lasso(total, best, True)
+    b0, b = _fit_lasso(total, best, True)
+    plain = b / np.where(sd > 0, sd, 1.0)
+    return best, b, float(b0 - mean @ plain), plain
+
+
+def nonneg_lasso_cv(spark: SparkSession, root: str) -> DataFrame:
+    """Non-negative lasso on standardised features; penalty chosen by 10-fold cross-validation."""
+    best, b, _, _ = choose_lasso(design(spark, root))
     rows = [(f, best, float(w)) for f, w in zip(DESIGN_FEATURES, b)]
     return spark.createDataFrame(rows, "feature string, alpha double, coef double")
 
 
 def lasso_path(spark: SparkSession, root: str) -> DataFrame:
     """Unconstrained lasso coefficients at 100 log-spaced penalties from 5e9 down to 5e-6."""
-    _, total, _, _ = fold_moments(spark, root, DESIGN_FEATURES, "gross", standardise=True)
+    _, total, _, _ = fold_moments(design(spark, root), DESIGN_FEATURES, "gross", standardise=True)
     rows = []
     b = None
     for i, a in enumerate(LASSO_PATH_ALPHAS):
@@ -193,7 +228,7 @@ def lasso_path(spark: SparkSession, root: str) -> DataFrame:
 
 def ridge_grid_search(spark: SparkSession, root: str) -> DataFrame:
     """Mean 10-fold RMSE of ridge for each penalty, and the best penalty."""
-    per, total, _, _ = fold_moments(spark, root, DESIGN_FEATURES, "gross", standardise=False)
+    per, total, _, _ = fold_moments(design(spark, root), DESIGN_FEATURES, "gross", standardise=False)
     res = []
     for a in RIDGE_ALPHAS:
         rmses = []
@@ -207,13 +242,13 @@ def ridge_grid_search(spark: SparkSession, root: str) -> DataFrame:
 
 def out_of_fold_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Held-out least-squares predictions for training films; fold-averaged ones for test films."""
-    per, total, _, _ = fold_moments(spark, root, DESIGN_FEATURES, "gross", standardise=False)
+    per, total, _, _ = fold_moments(design(spark, root), DESIGN_FEATURES, "gross", standardise=False)
     fits = {k: ols_fit(total - mk) for k, mk in per.items()}
     coef = spark.createDataFrame(
         [(int(k), float(b0), *[float(x) for x in b]) for k, (b0, b) in fits.items()],
         "fold int, _b0 double, " + ", ".join(f"_w{i} double" for i in range(len(DESIGN_FEATURES))),
     )
-    train = design_with_folds(spark, root).join(F.broadcast(coef), ["fold"], "inner")
+    train = with_folds(design(spark, root)).join(F.broadcast(coef), ["fold"], "inner")
     pred = F.col("_b0")
     for i, c in enumerate(DESIGN_FEATURES):
         pred = pred + F.col(f"_w{i}") * F.col(c).cast("double")
@@ -245,9 +280,13 @@ def _scored(model, d: DataFrame, floor: bool = False) -> DataFrame:
 
 def tree_regressor(spark: SparkSession, root: str) -> DataFrame:
     """Depth-2 squared-error regression tree of gross, fitted on training films."""
+    return tree_forecasts(design(spark, root))
+
+
+def tree_forecasts(d: DataFrame) -> DataFrame:
     from pyspark.ml.regression import DecisionTreeRegressor
 
-    d = assembled(design(spark, root))
+    d = assembled(d)
     model = DecisionTreeRegressor(maxDepth=2, labelCol="gross", seed=1991).fit(d.filter(F.col("split") == "train"))
     return _scored(model, d)
 
@@ -259,9 +298,13 @@ def boosted_regressor(spark: SparkSession, root: str) -> DataFrame:
     and each tree sees half of them; of the settings tried, these had the least
     error on held-out training folds.
     """
+    return boosted_forecasts(design(spark, root))
+
+
+def boosted_forecasts(d: DataFrame) -> DataFrame:
     from pyspark.ml.regression import GBTRegressor
 
-    d = assembled(design(spark, root))
+    d = assembled(d)
     gbt = GBTRegressor(maxIter=85, maxDepth=5, stepSize=0.15, minWeightFractionPerNode=0.2, subsamplingRate=0.5, lossType="squared",
                        labelCol="gross", seed=1991, maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
     return _scored(gbt.fit(d.filter(F.col("split") == "train")), d, floor=True)
@@ -269,9 +312,13 @@ def boosted_regressor(spark: SparkSession, root: str) -> DataFrame:
 
 def forest_regressor(spark: SparkSession, root: str) -> DataFrame:
     """Random forest regression of gross with leaves of at least 30 films."""
+    return forest_forecasts(design(spark, root))
+
+
+def forest_forecasts(d: DataFrame) -> DataFrame:
     from pyspark.ml.regression import RandomForestRegressor
 
-    d = assembled(design(spark, root))
+    d = assembled(d)
     rf = RandomForestRegressor(numTrees=100, maxDepth=30, minInstancesPerNode=30, labelCol="gross", seed=1991,
                                maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
     return _scored(rf.fit(d.filter(F.col("split") == "train")), d)
