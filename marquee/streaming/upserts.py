@@ -135,6 +135,8 @@ def keyword_day_counts(spark: SparkSession, source: str, out_dir: str, max_files
 # latest detail record per title id
 
 RECORD_COLUMNS = ["record_id", "movie", "fetched_at"]
+# Parts of the target that are merged into one.
+MERGED_PARTS = 4
 
 
 def merge_records(parts: DataFrame) -> DataFrame:
@@ -143,25 +145,48 @@ def merge_records(parts: DataFrame) -> DataFrame:
     return parts.groupBy("movie_id").agg(latest, F.sum("versions").alias("versions")).select("movie_id", "latest.*", "versions")
 
 
+def batches_merged(batch_id: int) -> int:
+    """How many batches, itself included, a batch merges into its part of the target.
+
+    Every ``MERGED_PARTS``-th batch merges the parts before it, every square of
+    that the larger ones, and so on. A record is thus rewritten a few times in
+    all, however many batches follow.
+    """
+    merged = 1
+    while (batch_id + 1) % (merged * MERGED_PARTS) == 0:
+        merged *= MERGED_PARTS
+    return merged
+
+
+def target_parts(last: int) -> list[int]:
+    """The parts that hold the target as it is after batch ``last``, each named by its batch."""
+    parts = []
+    while last >= 0:
+        parts.append(last)
+        last -= batches_merged(last)
+    return parts
+
+
 def upsert_details(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge newly arrived detail fetches into the target table, then return it.
 
     Returns one row per movie_id: the latest record and ``versions``, the number
-    of records seen. Every batch merges the target's last version with its own
-    records into a new version, numbered as the batch. A batch that is repeated
-    after a failure starts from the same version and replaces its own result,
-    so no record counts twice.
+    of records seen. Every batch writes one part of the target, named by its
+    number, from its own records and sometimes earlier parts, which never change.
+    So a batch that is repeated after a failure replaces its own result, and no
+    record counts twice.
     """
     target = f"{out_dir.rstrip('/')}/target"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.select("movie_id", *RECORD_COLUMNS, F.lit(1).cast("bigint").alias("versions"))
-        if batch_id:
-            arrived = arrived.unionByName(batch.sparkSession.read.parquet(f"{target}/{BATCH_COL}={batch_id - 1}"))
+        earlier = [p for p in target_parts(batch_id - 1) if p > batch_id - batches_merged(batch_id)]
+        if earlier:
+            arrived = arrived.unionByName(batch.sparkSession.read.parquet(*[f"{target}/{BATCH_COL}={p}" for p in earlier]))
         merge_records(arrived).write.mode("overwrite").parquet(f"{target}/{BATCH_COL}={batch_id}")
 
     stream = _stream(spark, source, max_files_per_trigger).writeStream.option("checkpointLocation", f"{out_dir.rstrip('/')}/checkpoint")
     stream.foreachBatch(merge_batch).trigger(availableNow=True).start().awaitTermination()
-    versions = spark.read.parquet(target)
-    last = versions.agg(F.max(BATCH_COL)).first()[0]
-    return versions.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
+    parts = spark.read.parquet(target)
+    last = parts.agg(F.max(BATCH_COL)).first()[0]
+    return merge_records(parts.where(F.col(BATCH_COL).isin(target_parts(-1 if last is None else last))))

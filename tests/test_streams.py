@@ -8,7 +8,7 @@ import tempfile
 
 import pandas as pd
 
-from marquee.streaming.upserts import dedupe_ledger, keyword_day_counts, upsert_details
+from marquee.streaming.upserts import batches_merged, dedupe_ledger, keyword_day_counts, target_parts, upsert_details
 
 T0 = dt.datetime(2017, 6, 1, 10, 0, 0)
 
@@ -138,3 +138,23 @@ def test_upsert_details_keeps_latest_fetch(spark):
             os.remove(f"{commits}/{f}")
     replayed = upsert_details(spark, src, f"{base}/out", 1)
     assert {r["movie_id"]: (r["movie"], r["versions"]) for r in replayed.collect()} == want
+
+
+def test_target_parts_hold_every_batch_once():
+    for last in range(300):
+        held = [b for p in target_parts(last) for b in range(p - batches_merged(p) + 1, p + 1)]
+        assert sorted(held) == list(range(last + 1))
+        assert len(target_parts(last)) <= 15
+
+
+def test_upsert_details_over_many_batches(spark):
+    """Six batches, of which the fourth merges the parts before it."""
+    rows = [(i, f"tt{i % 3}", f"Title {i}", T0 + dt.timedelta(days=(i * 5) % 12)) for i in range(12)]
+    pdf = pd.DataFrame(rows, columns=["record_id", "movie_id", "movie", "fetched_at"])
+    base = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
+    os.makedirs(f"{base}/src")
+    _write_parts(spark, pdf, f"{base}/src", [[i, i + 6] for i in range(6)])
+    got = upsert_details(spark, f"{base}/src", f"{base}/out", 1)
+    latest = pdf.sort_values(["fetched_at", "record_id"]).groupby("movie_id").last()
+    assert {r["movie_id"]: (r["record_id"], r["versions"]) for r in got.collect()} == {m: (r.record_id, 4) for m, r in latest.iterrows()}
+    assert len([f for f in os.listdir(f"{base}/out/target") if f.startswith("batch_id=")]) == 6
