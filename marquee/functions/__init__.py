@@ -14,7 +14,6 @@ from marquee.functions.dates import (
     LEDGER_DATE,
     iso_text,
     parse_date,
-    parse_date_any,
     weekday_flag,
 )
 from marquee.functions.text import (
@@ -44,7 +43,7 @@ from marquee.functions.text import (
 __all__ = [
     "BUDGET_BAND_EDGES", "GROSS_BAND_EDGES", "REPORT_BAND_EDGES", "RUNTIME_EDGES",
     "bin_left_closed", "bin_right_closed", "flag",
-    "DETAIL_DATE", "LEDGER_DATE", "iso_text", "parse_date", "parse_date_any", "weekday_flag",
+    "DETAIL_DATE", "LEDGER_DATE", "iso_text", "parse_date", "weekday_flag",
     "asset_key", "clean_elements", "clean_list", "combination_key", "fold_accents",
     "id_from_url", "is_missing_list", "is_missing_text", "known_money", "leading_int",
     "multi_valued_flag", "null_if_missing", "parse_amount", "parse_currency", "parse_decimal",

@@ -24,11 +24,6 @@ def parse_date(c: Column | str, fmt: str) -> Column:
     return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("date")
 
 
-def parse_date_any(c: Column | str, formats: Iterable[str]) -> Column:
-    """Text to a date trying several layouts in order."""
-    return F.coalesce(*[parse_date(c, f) for f in formats])
-
-
 def iso_text(c: Column | str) -> Column:
     """A date as 'yyyy-mm-dd' text."""
     return F.date_format(_col(c), "yyyy-MM-dd")

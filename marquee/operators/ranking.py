@@ -93,14 +93,3 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     packed = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
     out = df.groupBy(*keys).agg(packed)
     return out.select(*keys, *[F.col("_best")[c].alias(c) for c in order + rest]).select(*df.columns)
-
-
-def top_k(df: DataFrame, by: Sequence[str | Column], k: int) -> DataFrame:
-    """The first ``k`` rows in the given order (Spark plans a per-task top-k, then merges)."""
-    return df.orderBy(*_cols(by)).limit(k)
-
-
-def top_k_per_group(df: DataFrame, group: Sequence[str], by: Sequence[str | Column], k: int, name: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group with their rank (1 to ``k``)."""
-    w = Window.partitionBy(*group).orderBy(*_cols(by))
-    return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)

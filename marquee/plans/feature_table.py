@@ -10,9 +10,12 @@ deduplicated by title, then by id) and, per film:
 * genre and country counts, multi-valued flags, and one indicator per genre
   of a vocabulary fitted on the linked films (bounded in size);
 * keyword count and whether the list holds the most frequent keyword;
-* award figures (first record per title) and cast experience figures.
+* award figures (first record per title) and cast experience figures;
+* what the actors and directors had done and earned before the release, and
+  whether the genres or countries are a best or worst earning combination.
 
-Missing runtimes and trailer counts take the rounded mean, other numeric
+Missing ratings, budgets and studio averages are predicted from the other
+features where the film's own record tells its gross. Missing runtimes and trailer counts take the rounded mean, other numeric
 features the mean of the known values; runtime flags are recomputed from the
 imputed runtime. Rows still lacking a value after that are dropped. The
 table is written as Parquet and CSV to a fresh folder under the shared work
@@ -39,9 +42,12 @@ from marquee.functions import (
     weekday_flag,
 )
 from marquee.operators.ranking import keep_first
+from marquee.plans.cast import cast_track_record
 from marquee.plans.catalog import HOT_KEYWORD, keyword_lists, link_catalog_frames
+from marquee.plans.combinations import combination_flags
 from marquee.plans.common import table
 from marquee.plans.features import vocabulary
+from marquee.plans.imputation import fill_features_by_model
 from marquee.plans.reference import RATING_INDICATORS, adjust_by_index, budgets_usd, fold_rating, price_series
 from marquee.session import new_output_dir
 from marquee.sources.tables import write_csv
@@ -56,6 +62,7 @@ EXPERIENCE_COLUMNS = [
     "actors_avg_experience", "actors_avg_momentum", "directors_avg_experience", "directors_avg_momentum",
     "actors_experience_entropy", "actors_momentum_entropy",
 ]
+COMBINATION_FLAGS = ["genre_best", "genre_worst", "country_best", "country_worst"]
 ROUNDED_MEAN = ["runtime", "trailers"]
 
 
@@ -63,6 +70,12 @@ def _column_name(prefix: str, value: str) -> str:
     return prefix + re.sub(r"[^0-9a-z]+", "_", value.lower()).strip("_")
 
 
+def cast_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Per film, the mean number of earlier films of its actors and of its directors, and what those earned."""
+    record = cast_track_record(spark, root).groupBy("movie_id").pivot("role", ["actor", "director"])
+    return record.agg(F.first("avg_experience").alias("past_films"), F.first("avg_past_gross").alias("past_gross"))
+
+
 def feature_rows(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Unimputed feature rows of the linked films, written once under ``out`` and read back.
 
@@ -97,14 +110,22 @@ def feature_rows(spark: SparkSession, root: str, out: str) -> DataFrame:
     awards_one = keep_first(awards, ["movie"], AWARD_COLUMNS).select("movie", *AWARD_COLUMNS)
     exp = table(spark, root, "cast_experience").select("movie_id", *EXPERIENCE_COLUMNS)
     films = films.join(kw, ["movie_id"], "left").join(awards_one, ["movie"], "left").join(exp, ["movie_id"], "left")
+    films = films.join(cast_columns(spark, root), ["movie_id"], "left").join(
+        combination_flags(spark, root).select("movie_id", *COMBINATION_FLAGS), ["movie_id"], "left"
+    ).fillna(0, COMBINATION_FLAGS)
+    predicted = fill_features_by_model(spark, root).select("movie_id", "rating", "budget", "studio_avg")
+    films = films.join(predicted, ["movie_id"], "left").withColumns({
+        "rating": F.coalesce(fold_rating("age_restrictions"), "rating"),
+        "budget_usd": F.coalesce("budget_usd", "budget"),
+        "avg_studios_box_office": F.coalesce("avg_studios_box_office", "studio_avg"),
+    }).drop("budget", "studio_avg")
     films = films.withColumn("n_keywords", F.coalesce("n_keywords", F.lit(0))).withColumn(
         "hot_keyword", F.coalesce("hot_keyword", F.lit(0))
     )
     films.write.parquet(f"{out}/rows")
     films = spark.read.parquet(f"{out}/rows")
     genres = clean_list("genre")
-    rating = fold_rating("age_restrictions")
-    ratings = [flag(rating == v).alias(k) for k, v in RATING_INDICATORS.items()]
+    ratings = [flag(F.col("rating") == v).alias(k) for k, v in RATING_INDICATORS.items()]
     # Genres whose names differ only in punctuation or case share a column.
     columns: dict[str, list[str]] = {}
     for row in vocabulary(films, "genre").sort("value").collect():
@@ -112,7 +133,7 @@ def feature_rows(spark: SparkSession, root: str, out: str) -> DataFrame:
     genre_flags = [
         flag(F.coalesce(F.arrays_overlap(genres, F.array(*map(F.lit, same))), F.lit(False))).alias(name) for name, same in columns.items()
     ]
-    return films.select("*", *ratings, *genre_flags).drop("genre", "age_restrictions")
+    return films.select("*", *ratings, *genre_flags).drop("genre", "age_restrictions", "rating")
 
 
 def impute(films: DataFrame, exclude: list[str]) -> DataFrame:

@@ -85,7 +85,7 @@ def read_keyed_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_assets(spark: SparkSession, path: str, glob: str = "*.jpg") -> DataFrame:
-    """List binary asset files (path, modification_time, length, content)."""
+    """List binary asset files (path, modificationTime, length, content); Spark leaves out empty ones."""
     return spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
 
 
