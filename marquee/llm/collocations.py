@@ -231,6 +231,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, shards: int = 3, text
         new = np.unpackbits(slot_map(often, "phrase", SLOT_BITS), bitorder="little").astype(bool) & (since == _NEVER)
         if new.any():
             since[new], latest = scan, scan
+    # Phrases that began in the last cycle, but were first met behind its first shard, are still there with any number.
+    counts = counts.where(F.col("n") >= min_count)
 
     # A small share of the texts names most phrases; only what it leaves over is looked for in the next.
     part, unnamed, names = F.pmod(F.xxhash64("text", F.lit("name")), F.lit(32)), counts.select("phrase"), []

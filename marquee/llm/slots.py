@@ -20,7 +20,7 @@ def slot_map(hashes: DataFrame, column: str, bits: int) -> np.ndarray:
     slot = F.col(column).bitwiseAND(F.lit((1 << bits) - 1)) + 1
     pieces = hashes.groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     packed = np.zeros((max(1, (1 << bits) // _PIECE_BITS), _PIECE_BITS // 8), dtype=np.uint8)
-    for piece, own in pieces.toLocalIterator():
+    for piece, own in pieces.collect():
         packed[piece - 1] = np.frombuffer(own, dtype=np.uint8)
     return packed.ravel()
 

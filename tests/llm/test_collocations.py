@@ -63,6 +63,13 @@ def test_same_phrases_as_plain_counting(spark, rows, least, top, shards, monkeyp
     assert sorted(map(tuple, collocations(docs, least, top).collect())) == best(rows, least, top)
 
 
+def test_rare_phrases_of_frequent_words_are_left_out(spark):
+    names = [f"w{i}" for i in range(12)]
+    rows = [(". ".join([*names, str(i)]), "en") for i in range(30)] + [(f"{a} {b}", "en") for a, b in zip(names[::2], names[1::2])]
+    phrases, _ = frequent_phrases(spark.createDataFrame(rows, "text string, lang string"))
+    assert {r.phrase: r.n for r in phrases.collect()} == dict.fromkeys(names, 31)
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
 
