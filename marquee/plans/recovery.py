@@ -33,7 +33,8 @@ def recover_unmatched_titles(spark: SparkSession, root: str) -> DataFrame:
     records = records.groupBy("found", F.col("year").alias("found_year")).agg(newest).withColumn("digits", digits("found"))
     records = records.withColumn("at", F.explode(F.array(F.lit(ANY_YEAR), F.coalesce("found_year", F.lit(UNDATED)))))
 
-    pairs = with_lookups(asked, "title", "digits", "at").drop("at").join(
+    # A title has hundreds of lookups, which Spark's size estimate leaves out, so they must not be broadcast.
+    pairs = with_lookups(asked, "title", "digits", "at").drop("at").hint("merge").join(
         with_segments(records, "found", "digits", "at").drop("at").withColumnRenamed("digits", "found_digits"), "segment_key"
     )
     apart = F.abs(F.col("year") - F.col("found_year"))

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from marquee.operators.spelling import edits_within, fold_title, with_lookups, with_segments
+from marquee.plans.recovery import recover_unmatched_titles
 
 
 def _edits(a: str, b: str) -> int:
@@ -42,3 +43,9 @@ def test_fold_title(spark):
     given = ["  L'Été à  Straße!", "Été", "№ 7: Łódź", "...", "", None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(given)], "i int, t string")
     assert [r["f"] for r in df.orderBy("i").select(fold_title(F.col("t")).alias("f")).collect()] == ["l ete a strasse", "ete", "7 lodz", "", "", None]
+
+
+def test_lookups_of_titles_are_not_broadcast(spark, small_root):
+    plan = recover_unmatched_titles(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "segment_key" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
