@@ -13,17 +13,21 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from marquee.llm.batches import map_columns
 from marquee.sources.tables import write_table
 
 #: Vectors per bucket that the number of buckets aims at.
 BUCKET_ROWS = 400
 
-#: Vectors that one task ranks at a time, at most.
-BLOCK_ROWS = 20_000
+#: Vectors that one task ranks at a time, about, and the queries that it ranks them for, at most.
+BLOCK_ROWS, BLOCK_QUERIES = 20_000, 100_000
+
+#: Numbers in a matrix of scores that a task holds, at most.
+PAIRS_AT_ONCE = 2_000_000
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -45,13 +49,24 @@ def axis_scores(x: np.ndarray, table: int, level: int, axes: int) -> np.ndarray:
     return np.hstack([x[:, :axes], -x[:, :axes]])
 
 
-def _bucket_scores(x: np.ndarray, table: int, second_axes: int) -> np.ndarray:
-    """Score of every bucket for every row; with ``second_axes``, buckets are pairs of axes of two rotations."""
+def _buckets(x: np.ndarray, table: int, second_axes: int, take: int) -> np.ndarray:
+    """The ``take`` best buckets of every row; with ``second_axes``, buckets are pairs of axes of two rotations."""
     scores = axis_scores(x, table, 0, x.shape[1])
-    if second_axes:
-        second = axis_scores(x, table, 1, second_axes)
-        scores = (scores[:, :, None] + second[:, None, :]).reshape(len(x), -1)
-    return scores
+    second = axis_scores(x, table, 1, second_axes) if second_axes else np.zeros((len(x), 1))
+    if take == 1:
+        return (scores.argmax(axis=1) * second.shape[1] + second.argmax(axis=1))[:, None]
+    scores = (scores[:, :, None] + second[:, None, :]).reshape(len(x), -1)
+    if take >= scores.shape[1]:
+        return np.tile(np.arange(scores.shape[1]), (len(x), 1))
+    return np.argpartition(-scores, take - 1, axis=1)[:, :take]
+
+
+def _by_block(bucket: np.ndarray, per_block: int) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """Each row once for every block of ``per_block`` buckets that it has buckets in: row, block and these buckets."""
+    bucket = np.sort(bucket, axis=1)
+    block = bucket // per_block
+    first = np.flatnonzero(np.diff(block, axis=1, prepend=-1))
+    return first // bucket.shape[1], block.ravel()[first], pa.ListArray.from_arrays(np.append(first, bucket.size).astype("i4"), bucket.ravel())
 
 
 def _lifted(vectors: np.ndarray, longest: float, query: bool) -> np.ndarray:
@@ -68,20 +83,32 @@ def _lifted(vectors: np.ndarray, longest: float, query: bool) -> np.ndarray:
     return out
 
 
-def _rank(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """For each query, its ``k`` best other vectors: query, id and exact score; ties to the smaller id."""
-    out: list[list[np.ndarray]] = [[], [], []]
-    for start in range(0, len(queries), 500):
-        rough = points[start : start + 500] @ vectors.T
-        rough[queries[start : start + 500, None] == ids] = -np.inf
-        floor = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(rough), -np.inf)
-        for i, (row, least) in enumerate(zip(rough, floor)):
-            near = np.flatnonzero((row >= least - 1e-9 * (1 + abs(least) if np.isfinite(least) else 1)) & np.isfinite(row))
-            exact = (vectors[near] * points[start + i]).sum(axis=1)
-            best = np.lexsort((ids[near], -exact))[:k]
-            for column, value in zip(out, (np.full(len(best), queries[start + i]), ids[near][best], exact[best])):
-                column.append(value)
-    return tuple(np.concatenate(c) if c else np.zeros(0) for c in out)
+def _best(columns: list[np.ndarray], k: int) -> list[np.ndarray]:
+    """Of the pairs (query, id, score), the ``k`` best of every query; ties to the smaller id."""
+    order = np.lexsort((columns[1], -columns[2], columns[0]))
+    columns = [c[order] for c in columns]
+    first = np.flatnonzero(np.diff(columns[0], prepend=-1))
+    place = np.arange(len(order)) - np.repeat(first, np.diff(first, append=len(order)))
+    return [c[place < k] for c in columns]
+
+
+def _rank(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, points: np.ndarray, k: int, floor: np.ndarray | None = None) -> list[np.ndarray]:
+    """For each query, its ``k`` best other vectors that reach its floor: row of the query, id and exact score; ties to the smaller id."""
+    found = [[np.zeros(0, int), np.zeros(0, int), np.zeros(0)]]
+    step = max(1, PAIRS_AT_ONCE // max(1, len(ids)))
+    for start in range(0, len(queries), step):
+        own = points[start : start + step]
+        rough = own @ vectors.T
+        rough[queries[start : start + step, None] == ids] = -np.inf
+        least = np.full(len(own), -np.inf) if floor is None else floor[start : start + step]
+        if len(ids) > k:
+            least = np.maximum(least, np.partition(rough, -k, axis=1)[:, -k])
+        slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(least), least, 0)))
+        row, near = np.nonzero((rough >= (least - slack)[:, None]) & np.isfinite(rough))
+        exact = [(vectors[near[i : i + 50_000]] * own[row[i : i + 50_000]]).sum(axis=1) for i in range(0, len(row), 50_000)]
+        if exact:
+            found.append(_best([row + start, ids[near], np.concatenate(exact)], k))
+    return [np.concatenate(c) for c in zip(*found)]
 
 
 def _pairs(columns: tuple | list) -> pa.Table:
@@ -112,7 +139,8 @@ def _compare_all(points: DataFrame, n_points: int, asked: DataFrame, n_asked: in
         ids, asks = (np.asarray(group.column(c)) for c in ("id", "asks"))
         data = np.asarray(pc.list_flatten(group.column("v"))).reshape(len(ids), -1)
         repeats = np.unique(ids[~asks], return_counts=True)[1].max(initial=1)  # rows of one id must not crowd out others
-        return _pairs(_rank(ids[~asks], data[~asks], ids[asks], data[asks], int(min(k * repeats, (~asks).sum()))))
+        row, near, score = _rank(ids[~asks], data[~asks], ids[asks], data[asks], int(min(k * repeats, (~asks).sum())))
+        return _pairs([ids[asks][row], near, score])
 
     return mine.unionByName(theirs).groupBy("block", "part").applyInArrow(search, "query_id bigint, id bigint, score double")
 
@@ -149,63 +177,69 @@ def nearest_vectors(
     width = 1 << int(np.ceil(np.log2((facts.width or 1) + 1)))
     second = int(min(width, facts.n // (2 * width * BUCKET_ROWS)))  # further axes only once the first ones give large buckets
     longest = facts.longest or 1.0
-
-    def hashed(df: DataFrame, query: bool, some: range) -> DataFrame:
-        take = probes * max(1, second) if query else 1
-
-        def make():
-            def apply(batch):
-                flat = np.vstack([np.asarray(v, dtype=float) for v in batch.column("v").to_pylist()])
-                ids, floors = (np.asarray(batch.column(c)) for c in ("id", "floor"))
-                out: dict = {"tab": [], "bucket": [], "id": [], "floor": [], "v": []}
-                for start in range(0, len(flat), 1000):
-                    lifted = _lifted(flat[start : start + 1000], longest, query)
+    buckets = 2 * width * max(1, 2 * second)
+    per_block = max(1, BLOCK_ROWS * buckets // max(1, facts.n))  # neighbouring buckets of a table share a block
+    parts = -(-asked.count() // BLOCK_QUERIES) or 1
+    step = max(1, PAIRS_AT_ONCE // buckets)
+
+    def hashed(df: DataFrame, some: range, schema: str, take: int, rows_of) -> DataFrame:
+        """Rows that ``rows_of(table, rows, their vectors, their buckets)`` gives for a few vectors and one table at a time."""
+        arrow = to_arrow_schema(StructType.fromDDL(schema))
+
+        def run(batches):
+            for batch in batches:
+                for start in range(0, batch.num_rows, step):
+                    rows = batch.slice(start, step)
+                    flat = np.asarray(pc.list_flatten(rows.column("v"))).reshape(rows.num_rows, -1)
+                    lifted = _lifted(flat, longest, take > 1)
                     for table in some:
-                        scores = _bucket_scores(lifted, table, second)
-                        bucket = np.argpartition(-scores, take - 1, axis=1)[:, :take] if take < scores.shape[1] else np.tile(np.arange(scores.shape[1]), (len(scores), 1))
-                        out["bucket"].append(bucket.ravel())
-                        out["tab"].append(np.full(bucket.size, table))
-                        out["id"].append(np.repeat(ids[start : start + 1000], bucket.shape[1]))
-                        out["floor"].append(np.repeat(floors[start : start + 1000], bucket.shape[1]))
-                        out["v"] += [r.tobytes() for r in flat[start : start + 1000] for _ in range(bucket.shape[1])]
-                return {c: np.concatenate(x) if c != "v" else x for c, x in out.items()}
+                        yield pa.RecordBatch.from_pydict(rows_of(table, rows, flat, _buckets(lifted, table, second, take)), schema=arrow)
 
-            return apply
+        return df.mapInArrow(run, schema)
 
-        return map_columns(df, make, "tab int, bucket bigint, id bigint, floor double, v binary")
+    def block_sizes(table, rows, flat, bucket):
+        block, n = np.unique(bucket // per_block, return_counts=True)
+        return {"tab": np.full(len(n), table), "block": block, "n": n}
+
+    def placed(table, rows, flat, bucket):
+        row, block, lists = _by_block(bucket, per_block)
+        ids, floor = (rows.column(c).take(pa.array(row)) for c in ("id", "floor"))
+        return {"tab": np.full(len(row), table), "block": block, "id": ids, "floor": floor, "buckets": lists, "v": [flat[i].tobytes() for i in row]}
 
     def searched(asked: DataFrame, some: range) -> DataFrame:
         """Pairs that the given tables find; ``asked`` has the floor of each query."""
-        # Neighbouring buckets of a table share a block until it is full; a larger bucket has several blocks of its own.
-        stored = hashed(points, False, some)
-        sizes = stored.groupBy("tab", "bucket").agg(F.count(F.lit(1)).alias("n"))
-        upto = F.sum("n").over(Window.partitionBy("tab").orderBy("bucket")) - F.col("n")
-        blocks = sizes.select("tab", "bucket", (upto / BLOCK_ROWS).cast("bigint").alias("block"), F.ceil(F.col("n") / BLOCK_ROWS).alias("cuts"))
-        mine = stored.join(blocks, ["tab", "bucket"]).withColumn("cut", F.pmod(F.xxhash64("id"), "cuts"))
-        theirs = hashed(asked, True, some).join(blocks, ["tab", "bucket"]).withColumn("cut", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("cuts") - 1)))
-        names = ["tab", "block", "cut", "bucket", "id", "floor", "v"]
+        schema = "tab int, block bigint, id bigint, floor double, buckets array<bigint>, v binary"
+        sizes = hashed(points, some, "tab int, block bigint, n bigint", 1, block_sizes).groupBy("tab", "block").agg(F.sum("n").alias("n"))
+        cuts = F.broadcast(sizes.select("tab", "block", F.ceil(F.col("n") / BLOCK_ROWS).alias("cuts")))  # one row for many vectors
+
+        def dealt(n) -> Column:
+            return F.pmod(F.xxhash64("id"), n)
+
+        def everywhere(n) -> Column:
+            return F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1))
+
+        mine = hashed(points, some, schema, 1, placed).join(cuts, ["tab", "block"])
+        mine = mine.withColumn("cut", dealt(F.col("cuts"))).withColumn("part", everywhere(F.lit(parts)))
+        theirs = hashed(asked, some, schema, max(2, probes * max(1, second)), placed).join(cuts, ["tab", "block"])
+        theirs = theirs.withColumn("part", dealt(F.lit(parts))).withColumn("cut", everywhere(F.col("cuts")))
+        names = ["tab", "block", "cut", "part", "id", "floor", "buckets", "v"]
         both = mine.select(*names, F.lit(False).alias("asks")).unionByName(theirs.select(*names, F.lit(True).alias("asks")))
-        return both.groupBy("tab", "block", "cut").applyInArrow(search, "query_id bigint, id bigint, score double")
+        return both.groupBy("tab", "block", "cut", "part").applyInArrow(search, "query_id bigint, id bigint, score double")
 
     def search(group: pa.Table) -> pa.Table:
-        ids, bucket, asks, floor = (np.asarray(group.column(c)) for c in ("id", "bucket", "asks", "floor"))
+        ids, asks, floor = (np.asarray(group.column(c)) for c in ("id", "asks", "floor"))
         data = np.frombuffer(b"".join(group.column("v").to_pylist())).reshape(len(ids), -1)
-        found = []
+        lists = group.column("buckets")
+        row, bucket = np.repeat(np.arange(len(ids)), np.asarray(pc.list_value_length(lists))), np.asarray(pc.list_flatten(lists))
         order = np.argsort(bucket, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+        found = [[np.zeros(0, int), np.zeros(0, int), np.zeros(0)]]
+        for rows in np.split(row[order], np.flatnonzero(np.diff(bucket[order])) + 1):
             q, p = rows[asks[rows]], rows[~asks[rows]]
             if len(q) and len(p):
-                found.append(_rank(ids[p], data[p], ids[q], data[q], min(k, len(p))))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0)] * 3
-        if found:  # a query that probed several buckets of the block keeps its best
-            order = np.lexsort((columns[1], -columns[2], columns[0]))
-            columns = [c[order] for c in columns]
-            first = np.flatnonzero(np.diff(columns[0], prepend=np.nan) != 0)
-            place = np.arange(len(order)) - np.repeat(first, np.diff(first, append=len(order)))
-            own, at = np.unique(ids[asks], return_index=True)
-            least = floor[asks][at][np.searchsorted(own, columns[0])]
-            columns = [c[(place < k) & (columns[2] >= least)] for c in columns]
-        return _pairs(columns)
+                own, near, score = _rank(ids[p], data[p], ids[q], data[q], k, floor[q])
+                found.append([q[own], near, score])
+        own, near, score = _best([np.concatenate(c) for c in zip(*found)], k)  # a query may meet several buckets of the block
+        return _pairs([ids[own], near, score])
 
     def saved(df: DataFrame, name: str) -> DataFrame:
         return vectors.sparkSession.read.parquet(write_table(df, "vector_search", name))

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 
+from marquee.llm import vector_search
 from marquee.llm.vector_search import nearest_vectors
 from marquee.llm.warc import derive, derive_records, digest, read_page, read_records, read_response, response_record
 
@@ -55,6 +56,21 @@ def test_every_query_gets_all_its_neighbours(spark):
                 assert [got[n] for n in sorted(got)] == best
 
 
+def test_a_query_is_copied_for_blocks_not_for_buckets(spark, monkeypatch):
+    row, block, buckets = vector_search._by_block(np.array([[5, 0, 1, 9], [7, 6, 5, 4]]), 4)
+    assert (row.tolist(), block.tolist(), buckets.to_pylist()) == ([0, 0, 0, 1], [0, 1, 2, 1], [[0, 1], [5], [9], [4, 5, 6, 7]])
+    monkeypatch.setattr(vector_search, "BUCKET_ROWS", 2)  # many buckets, as a large table has
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 300)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 40)
+    x = np.random.default_rng(3).normal(size=(2000, 16))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=10).collect()}
+    scores = x[::20] @ x.T
+    scores[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    best = {(20 * q, i) for q, row in enumerate(scores) for i in np.argsort(-row)[:10].tolist()}
+    assert len(found) == 1000 and len(found & best) >= 900
+
+
 PAGE = "<html><head><title>A &amp; B</title><script>var x='<p>no</p>'</script></head><body><p>One  <b>two</b><br>3 &lt; 4<a href='/x'>link</a></body>"
 
 
