@@ -9,6 +9,7 @@ they collect too few are compared with every vector.
 
 from __future__ import annotations
 
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +42,19 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(width)
 
 
+@lru_cache(maxsize=64)
+def _rotation(table: int, level: int, width: int, axes: int) -> np.ndarray:
+    """The first ``axes`` columns of a pseudo-random rotation, as a matrix that many vectors are multiplied with."""
+    rng, x = np.random.default_rng([table, level]), np.eye(width)
+    for _ in range(3):
+        x = hadamard(x * rng.choice([-1.0, 1.0], width))
+    return np.ascontiguousarray(x[:, :axes])
+
+
 def axis_scores(x: np.ndarray, table: int, level: int, axes: int) -> np.ndarray:
     """For each row, its rotated coordinates along 2 * ``axes`` signed axes."""
-    rng = np.random.default_rng([table, level])
-    for _ in range(3):
-        x = hadamard(x * rng.choice([-1.0, 1.0], x.shape[1]))
-    return np.hstack([x[:, :axes], -x[:, :axes]])
+    x = x @ _rotation(table, level, x.shape[1], axes)
+    return np.hstack([x, -x])
 
 
 def _buckets(x: np.ndarray, table: int, second_axes: int, take: int) -> np.ndarray:
