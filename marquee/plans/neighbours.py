@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.neighbours import hyperplanes, knn_exact, knn_lsh, merge_top_k, top_k_pairs, with_setting_buckets
+from marquee.operators.neighbours import hyperplanes, knn_exact, knn_lsh, places_of_hashed
 from marquee.operators.ranking import row_number_by
 from marquee.plans.features import SCALED_FEATURES, scaled_features
 from marquee.session import cut_lineage
@@ -68,31 +68,19 @@ def neighbour_gross_decode(spark: SparkSession, root: str) -> DataFrame:
 def lsh_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Agreement (same neighbour at the same rank) and recall of hashing against exact search, per setting.
 
-    All settings are scored in one pass: the setting is part of the matching
-    key. The chosen setting is the last one with the best agreement.
+    All settings are read off one exact ranking. The chosen setting is the
+    last one with the best agreement.
     """
     _, index, queries = _sides(spark, root)
-    exact = cut_lineage(knn_exact(index, queries, ["band"], K, "cosine").select("query_id", "rank", F.col("neighbour_id").alias("exact_id")))
     settings = {f"{t}x{b}": hyperplanes(len(SCALED_FEATURES), t, b, 1991 + 100 * t + b) for t in LSH_TABLES for b in LSH_BITS}
-    pairs = top_k_pairs(
-        with_setting_buckets(index, settings).withColumn("id", F.concat_ws("|", "setting", "id")),
-        with_setting_buckets(queries, settings).withColumn("id", F.concat_ws("|", "setting", "id")),
-        ["setting", "band", "table", "bucket"], K, "cosine",
-    )
-    approx = cut_lineage(merge_top_k(pairs, K).select(
-        F.split("query_id", r"\|")[0].alias("setting"),
-        F.split("query_id", r"\|")[1].alias("query_id"),
-        "rank",
-        F.split("neighbour_id", r"\|")[1].alias("approx_id"),
-    ))
     setting_rows = spark.createDataFrame([(f"{t}x{b}", t, b) for t in LSH_TABLES for b in LSH_BITS], "setting string, tables int, bits int")
+    exact, places = places_of_hashed(index, queries, ["band"], K, settings)
     n_exact = exact.count()
-    per_rank = exact.join(approx, ["query_id", "rank"], "inner").groupBy("setting").agg(
-        F.count_if(F.col("exact_id") == F.col("approx_id")).alias("same_rank")
+    counts = places.groupBy("setting").agg(
+        F.sum(F.size(F.filter("places", lambda place, i: place == i + 1))).alias("same_rank"),
+        F.sum(F.size(F.filter("places", lambda place: place.between(1, K)))).alias("found"),
     )
-    found = exact.join(approx.select("setting", "query_id", F.col("approx_id").alias("exact_id")), ["query_id", "exact_id"], "inner")
-    rec = found.groupBy("setting").agg(F.count(F.lit(1)).alias("found"))
-    out = setting_rows.join(per_rank, ["setting"], "left").join(rec, ["setting"], "left").select(
+    out = setting_rows.join(counts, ["setting"], "left").select(
         "tables", "bits",
         (F.coalesce("same_rank", F.lit(0)) / F.lit(max(n_exact, 1))).alias("agreement"),
         (F.coalesce("found", F.lit(0)) / F.lit(max(n_exact, 1))).alias("recall"),
